@@ -44,8 +44,25 @@ def _pos(e: Entity) -> str:
     return f"_pos_{e.name}"
 
 
+def root_key(doc: Column, root_tag: str) -> Column:
+    """Key of a whole document: no parent, position 0."""
+    return child_key(None, root_tag, F.lit(0), doc)
+
+
+def with_root_key(docs: DataFrame, mapping: Mapping | None = None, doc_col: str = "doc",
+                  name: str = "pk_root") -> DataFrame:
+    """Add the root key of each parsed document as a column."""
+    mapping = mapping or policy_mapping()
+    return docs.withColumn(name, root_key(F.col(doc_col), mapping.tree.root.tag))
+
+
 def payload_columns(entity_el: Element, node: Column, include=None, exclude=None) -> list[Column]:
-    """Flatten an element and its descendants into columns.
+    """The flattened payload of an element as aliased columns (see :func:`payload_fields`)."""
+    return [c.alias(n) for n, c in payload_fields(entity_el, node, include, exclude).items()]
+
+
+def payload_fields(entity_el: Element, node: Column, include=None, exclude=None) -> dict[str, Column]:
+    """Flatten an element and its descendants into named columns.
 
     Text becomes ``<Tag>`` (empty or blank text is NULL) and each attribute
     ``<Tag>_<attr>``. Only tags in ``include`` (all when None) and not in
@@ -73,7 +90,7 @@ def payload_columns(entity_el: Element, node: Column, include=None, exclude=None
             cols[el.tag] = blank_to_null(text)
         for a in el.attributes:
             cols[f"{el.tag}_{a}"] = value.getField("_" + a)
-    return [c.alias(n) for n, c in cols.items()]
+    return cols
 
 
 def _steps(top: Element, el: Element) -> list[Element]:
@@ -92,11 +109,14 @@ class Shredder:
 
     ``docs`` must have a struct column ``doc`` parsed with the mapping tree's
     record schema. ``carry`` names columns of ``docs`` copied to every row of
-    every table (for example the delivery's ``msg_id``)."""
+    every table (for example the delivery's ``msg_id``). ``root_key`` names a
+    column already holding the root key (see :func:`with_root_key`), so a
+    staged frame does not hash each whole document again for every table."""
 
     def __init__(self, docs: DataFrame, mapping: Mapping | None = None, carry: tuple[str, ...] = (),
-                 doc_col: str = "doc"):
+                 doc_col: str = "doc", root_key: str | None = None):
         self.docs = docs
+        self.root_key = root_key
         self.mapping = mapping or policy_mapping()
         self.tree = self.mapping.tree
         self.carry = tuple(carry)
@@ -111,8 +131,12 @@ class Shredder:
         e = self.mapping.by_name[name]
         if e.parent is None:
             node = F.col(self.doc_col)
-            df = self.docs.select(*self.carry, node.alias(_node(e)), F.lit(0).alias(_pos(e)))
-            df = df.withColumn(_pk(e), child_key(None, self.tree.root.tag, F.col(_pos(e)), F.col(_node(e))))
+            if self.root_key:
+                df = self.docs.select(*self.carry, node.alias(_node(e)), F.lit(0).alias(_pos(e)),
+                                      F.col(self.root_key).alias(_pk(e)))
+            else:
+                df = self.docs.select(*self.carry, node.alias(_node(e)), F.lit(0).alias(_pos(e)))
+                df = df.withColumn(_pk(e), root_key(F.col(_node(e)), self.tree.root.tag))
         else:
             parent = self.mapping.by_name[e.parent]
             df = self.frame(parent.name)
@@ -158,3 +182,46 @@ class Shredder:
 def shred(docs: DataFrame, mapping: Mapping | None = None, carry: tuple[str, ...] = ()) -> dict[str, DataFrame]:
     """Shred a frame of parsed documents into one DataFrame per entity."""
     return Shredder(docs, mapping, carry).tables()
+
+
+def entity_keys(doc: Column, mapping: Mapping | None = None, root_key_col: Column | None = None) -> dict[str, Column]:
+    """Every entity's keys for one document as arrays, without generators.
+
+    The same keys the shredder gives, computed per row with ``transform`` over
+    the nested arrays (an element's index is its position among same-tag
+    siblings), so two parses of one row can be compared in place."""
+    mapping = mapping or policy_mapping()
+    tree = mapping.tree
+    rk = root_key_col if root_key_col is not None else root_key(doc, tree.root.tag)
+    pairs: dict[str, Column] = {mapping.root.name: F.array(F.struct(rk.alias("k"), doc.alias("n")))}
+    for e in mapping.ordered():
+        if e.parent is None:
+            continue
+        cur = pairs[e.parent]
+        steps = _steps(tree[mapping.by_name[e.parent].path], tree[e.path])
+        for i, el in enumerate(steps):
+            final = i == len(steps) - 1
+            card = e.cardinality if final else "many"
+            keep_absent = e.keep_absent if final else False
+            cur = F.flatten(F.transform(cur, _pairs_of(el, card, keep_absent)))
+        pairs[e.name] = cur
+    return {name: F.transform(arr, lambda x: x.getField("k")) for name, arr in pairs.items()}
+
+
+def _pairs_of(el: Element, card: str, keep_absent: bool):
+    return lambda p: _child_pairs(p, el, card, keep_absent)
+
+
+def _child_pairs(p: Column, el: Element, card: str, keep_absent: bool) -> Column:
+    field = p.getField("n").getField(el.tag)
+    if el.is_repeated and card == "many":
+        kids = F.transform(F.coalesce(field, F.array()),
+                           lambda n, i: F.struct(child_key(p.getField("k"), el.tag, i, n).alias("k"), n.alias("n")))
+        if keep_absent:
+            return F.when(F.size(kids) > 0, kids).otherwise(
+                F.array(F.struct(child_key(p.getField("k"), el.tag, F.lit(0), F.lit(None)).alias("k"),
+                                 F.lit(None).alias("n"))))
+        return kids
+    node = F.get(field, 0) if el.is_repeated else field
+    one = F.array(F.struct(child_key(p.getField("k"), el.tag, F.lit(0), node).alias("k"), node.alias("n")))
+    return one if keep_absent else F.filter(one, lambda x: x.getField("n").isNotNull())

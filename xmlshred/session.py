@@ -8,11 +8,13 @@ cluster's ``spark.checkpoint.dir``, which must be shared storage on a cluster.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+_LOCAL_DIRS: dict[str, str] = {}
 
 # Settings the jobs rely on: UTC timestamps, adaptive execution (partition
 # coalescing and skew splitting at run time).
@@ -25,8 +27,8 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str | None = None, app_name: str = "xmlshred", **conf) -> SparkSession:
-    """A session with the recommended settings; extra ``conf`` keys use dots
-    replaced by underscores is not supported, pass them as a dict."""
+    """A session with the recommended settings plus ``conf`` (pass dotted keys
+    with ``**{"spark.x.y": v}``)."""
     b = SparkSession.builder.appName(app_name)
     if master:
         b = b.master(master)
@@ -47,12 +49,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Reads the session setting; on a cluster it must be set to shared storage.
-    The SparkContext's own checkpoint folder is pointed there too, so
-    ``DataFrame.checkpoint()`` writes to the same place."""
+    Only a local-mode session (one machine, nothing to share) without the
+    setting gets a fresh temporary folder. The SparkContext's own checkpoint
+    folder is pointed there too, so ``DataFrame.checkpoint()`` writes to the
+    same place."""
+    sc = spark.sparkContext
     d = spark.conf.get(CHECKPOINT_CONF, None)
     if not d:
-        raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder for intermediate tables")
-    sc = spark.sparkContext
+        if not sc.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder for intermediate tables")
+        d = _LOCAL_DIRS.get(sc.applicationId)
+        if d is None:
+            d = _LOCAL_DIRS.setdefault(sc.applicationId, tempfile.mkdtemp(prefix="xmlshred-"))
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(d)
     return d
