@@ -143,3 +143,141 @@ def shred_messages(rows):
             for k, v in shred_document(root).items():
                 out[k].extend(v)
     return out
+
+
+# -- Reference versions of the reports -----------------------------------------
+
+def documents_of(rows):
+    """(row, root element) for every row that is a policy document."""
+    out = []
+    for r in rows:
+        reason, root = classify(r["xml"])
+        if reason is None:
+            out.append((r, root))
+    return out
+
+
+def elements_at(root, path):
+    tags = path.split("/")
+    nodes = [root] if root.tag == tags[0] else []
+    for t in tags[1:]:
+        nodes = [c for n in nodes for c in n if c.tag == t]
+    return nodes
+
+
+def cardinality_profile(rows):
+    docs = documents_of(rows)
+    out = {}
+    for e in POLICY_ELEMENTS:
+        path = e["path"]
+        if e["kind"] == "root":
+            n = len(docs)
+            out[path] = dict(path=path, kind="root", documents=n, occurrences=n, max_per_parent=1 if n else 0,
+                             violations=0)
+            continue
+        parent = "/".join(path.split("/")[:-1])
+        documents = occ = mx = viol = 0
+        for _, root in docs:
+            counts = [sum(1 for c in p if c.tag == e["tag"]) for p in elements_at(root, parent)]
+            total = sum(counts)
+            documents += total > 0
+            occ += total
+            mx = max([mx] + counts)
+            viol += sum(1 for c in counts if c >= 2)
+        out[path] = dict(path=path, kind=e["kind"], documents=documents, occurrences=occ, max_per_parent=mx,
+                         violations=0 if e["kind"] == "repeated" else viol)
+    return list(out.values())
+
+
+def blank_text(rows):
+    docs = documents_of(rows)
+    out = []
+    for e in POLICY_ELEMENTS:
+        if e["kind"] not in ("bare", "leaf"):
+            continue
+        o = em = bl = pa = 0
+        for _, root in docs:
+            for el in elements_at(root, e["path"]):
+                t = text_of(el)
+                o += 1
+                if t == "":
+                    em += 1
+                elif WS_ONLY.match(t):
+                    bl += 1
+                elif t[0] in " \t\r\n" or t[-1] in " \t\r\n":
+                    pa += 1
+        out.append(dict(path=e["path"], occurrences=o, empty=em, blank=bl, padded=pa))
+    return out
+
+
+def infer_paths(rows):
+    docs = documents_of(rows)
+    info = {}
+    for _, root in docs:
+        seen = set()
+
+        def walk(el, path):
+            d = info.setdefault(path, dict(attributes=set(), repeated=False, has_text=False, documents=0))
+            d["attributes"] |= set(el.attrib)
+            own_text = (el.text or "") + "".join(c.tail or "" for c in el)
+            if not WS_ONLY.match(own_text):
+                d["has_text"] = True
+            seen.add(path)
+            tags = [c.tag for c in el]
+            for c in el:
+                cp = path + "/" + c.tag
+                walk(c, cp)
+                if tags.count(c.tag) >= 2:
+                    info[cp]["repeated"] = True
+
+        walk(root, root.tag)
+        for p in seen:
+            info[p]["documents"] += 1
+    return [dict(path=p, attributes=tuple(sorted(d["attributes"])), repeated=d["repeated"], has_text=d["has_text"],
+                 documents=d["documents"]) for p, d in info.items()]
+
+
+def repeated_singles(rows):
+    out = []
+    for r, root in documents_of(rows):
+        reqs = [c for c in root if c.tag == "RequId"]
+        if len(reqs) >= 2:
+            out.append(dict(msg_id=r["msg_id"], element="RequId", occurrences=len(reqs),
+                            kept=blank_null(text_of(reqs[-1])), dropped=blank_null(text_of(reqs[0]))))
+        for p in [c for c in root if c.tag == "Producer"]:
+            items = [c for c in p if c.tag == "ItemIdInfo"]
+            if len(items) >= 2:
+                def agency(it):
+                    ags = [c for c in it if c.tag == "AgencyId"]
+                    return blank_null(text_of(ags[-1])) if ags else None
+                out.append(dict(msg_id=r["msg_id"], element="ItemIdInfo", occurrences=len(items),
+                                kept=agency(items[0]), dropped=agency(items[-1])))
+    return out
+
+
+def flatten_producers(rows):
+    tags = ["ItemIdInfo", "GeneralPartyInfo", "NameInfo", "ProducerInfo"]
+    leaves = ["AgencyId", "InsurerId", "CommercialName", "TaxIdTypeCd", "TaxId", "ContractNumber", "ProducerSubCode"]
+    declared = {r["path"] for r in POLICY_ELEMENTS}
+    out = []
+    for _, root in documents_of(rows):
+        doc = parse_value(root, element_row(ROOT_TAG))
+        pk_root = key(None, ROOT_TAG, 0, doc)
+        for i, (p_el, p) in enumerate(zip([c for c in root if c.tag == "Producer"], doc["Producer"] or [])):
+            last = {}
+
+            def walk(el, path):
+                for c in el:
+                    cp = path + "/" + c.tag
+                    if cp in declared:
+                        last[c.tag] = c
+                        walk(c, cp)
+
+            walk(p_el, ROOT_TAG + "/Producer")
+            row = dict(PK_PersAutoPolicyModRq_Producer=key(pk_root, "Producer", i, p), Producer_id=p_el.get("id"))
+            for t in tags:
+                row[t + "_id"] = last[t].get("id") if t in last else None
+            for t in leaves:
+                row[t] = blank_null(text_of(last[t])) if t in last else None
+            out.append(row)
+    return out

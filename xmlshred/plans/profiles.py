@@ -132,9 +132,13 @@ def cardinality_profile(docs: DataFrame, tree: ElementTree) -> DataFrame:
     return _unpivot(docs.agg(*aggs), rows)
 
 
+def _declared(spark: SparkSession, data_dir: str) -> ElementTree:
+    return ElementTree.from_table(read_table(spark, data_dir, "element_schema"))
+
+
 def element_cardinality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check declared cardinalities against the documents, per declared path."""
-    tree = policy_tree()
+    tree = _declared(spark, data_dir)
     docs = documents(_messages(spark, data_dir), tree, schema=tree.profile_schema(text_only=True))
     return cardinality_profile(docs, tree)
 
@@ -159,7 +163,7 @@ def blank_text_profile(docs: DataFrame, tree: ElementTree) -> DataFrame:
 
 def blank_text_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Empty, blank and padded values per declared text element."""
-    tree = policy_tree()
+    tree = _declared(spark, data_dir)
     docs = documents(_messages(spark, data_dir), tree, schema=tree.profile_schema(text_only=True))
     return blank_text_profile(docs, tree)
 
@@ -276,7 +280,7 @@ def drift(profile: DataFrame, declared: ElementTree) -> DataFrame:
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the documents with the declared element schema."""
-    tree = ElementTree.from_table(read_table(spark, data_dir, "element_schema"))
+    tree = _declared(spark, data_dir)
     return drift(observed_profile(spark, _messages(spark, data_dir), tree), tree)
 
 

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..model import ATTR_PREFIX, VALUE_TAG, ElementTree
-from ..session import work_dir
 
 CORRUPT_FIELD = "_corrupt_record"
 
@@ -124,16 +123,16 @@ class ObservedTree:
         return n is not self.root and not n.children and not n.attributes
 
 
-def infer_document_schema(spark: SparkSession, xml: DataFrame, root_tag: str, stage_dir: str | None = None) -> T.StructType:
+def infer_document_schema(spark: SparkSession, xml: DataFrame, root_tag: str) -> T.StructType:
     """Infer the merged schema of a one-column frame of XML documents.
 
-    The texts are written as plain text files to the shared work folder and
-    read back with the XML reader by row tag; declarations and comments
-    between records are skipped by the reader."""
-    stage_dir = stage_dir or work_dir(spark, "discover-xml")
-    xml.select(F.col(xml.columns[0]).alias("value")).write.mode("overwrite").text(stage_dir)
-    return (spark.read.option("rowTag", root_tag).option("inferSchema", "false")
-            .option("ignoreSurroundingSpaces", "false").xml(stage_dir).schema)
+    Uses the XML reader's inference over a dataset of strings, where each
+    string is one record (a file may hold only one root element, so the
+    documents cannot simply be concatenated into files). PySpark hands such a
+    dataset to the reader as an RDD of strings: the texts pass once through
+    Python workers, task by task, never through the driver."""
+    texts = xml.select(F.col(xml.columns[0]).alias("xml")).rdd.map(lambda r: r[0])
+    return spark.read.xml(texts, rowTag=root_tag, inferSchema=False, ignoreSurroundingSpaces=False).schema
 
 
 def discover_tree(spark: SparkSession, xml: DataFrame, root_tag: str) -> ObservedTree:
