@@ -37,9 +37,22 @@ def blank_to_null(c) -> Column:
     return F.when(c.rlike(NON_WS), c)
 
 
+_WS_CHARS = " \t\r\n"
+
+
+def trim_ws(c) -> Column:
+    """Remove XML white space (space, tab, CR, LF) from both ends."""
+    return F.trim(_col(c), F.lit(_WS_CHARS))
+
+
+def rtrim_ws(c) -> Column:
+    """Remove XML white space from the end."""
+    return F.rtrim(_col(c), F.lit(_WS_CHARS))
+
+
 def is_blank(c) -> Column:
     """True for empty or white-space-only text (NULL stays NULL)."""
-    return _col(c).rlike(f"^{WS}*$")
+    return trim_ws(c) == ""
 
 
 def strip_bom(c) -> Column:
@@ -60,8 +73,12 @@ def closes_root(xml, root) -> Column:
     is the only, self-closed, element. The parser stops reading at the end of
     the root, so trailing junk is caught here instead."""
     xml = _col(xml)
-    last = F.regexp_extract(xml, _LAST_END_TAG_RE, 1)
-    return (last == _col(root)) | xml.rlike(_SELF_CLOSED_ROOT_RE)
+    tail = rtrim_ws(xml)
+    # Fast path: the text ends in an end tag; its name sits after the last '</'.
+    last_end = F.regexp_replace(F.substring_index(tail, "</", -1), "\\s*>$", "")
+    simple = tail.endswith(">") & ~tail.endswith("-->") & ~tail.endswith("?>") & ~tail.endswith("/>")
+    slow = (F.regexp_extract(xml, _LAST_END_TAG_RE, 1) == _col(root)) | xml.rlike(_SELF_CLOSED_ROOT_RE)
+    return F.when(simple, last_end == _col(root)).otherwise(slow)
 
 
 def xml_fingerprint(xml) -> Column:

@@ -45,6 +45,22 @@ def parse_xml(xml: Column, schema: T.StructType, strict: bool = False) -> Column
     return F.from_xml(xml, with_corrupt_field(schema), parse_options())
 
 
+def balance(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows over at least ``min_partitions`` tasks (default: the
+    session's default parallelism) before CPU-heavy per-row work.
+
+    Parsing XML costs far more per byte than reading it, so a scan that yields
+    fewer partitions than cores (one small file, one row group) would parse on
+    one core. Only then are the rows round-robined; a large input already has
+    many splits, and this is a no-op that adds no shuffle."""
+    if df.isStreaming:
+        return df
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want)
+    return df
+
+
 def classify_messages(df: DataFrame, tree: ElementTree | None = None, xml_col: str = "xml",
                       schema: T.StructType | None = None, strict: bool = False) -> DataFrame:
     """Add ``doc`` (the parsed declared struct, NULL unless the row is a
@@ -56,7 +72,7 @@ def classify_messages(df: DataFrame, tree: ElementTree | None = None, xml_col: s
     tree = tree or policy_tree()
     schema = schema or tree.record_schema()
     xml = F.col(xml_col)
-    staged = df.select("*", parse_xml(xml, schema, strict).alias("_parsed"), root_tag(xml).alias("root_tag"))
+    staged = balance(df).select("*", parse_xml(xml, schema, strict).alias("_parsed"), root_tag(xml).alias("root_tag"))
     blank = is_blank(xml)
     parsed_ok = F.lit(True) if strict else F.col("_parsed").getField(CORRUPT).isNull()
     well_formed = (xml.isNotNull() & ~blank & parsed_ok & F.col("root_tag").isNotNull()
