@@ -145,7 +145,7 @@ def shred_messages(rows):
     return out
 
 
-# -- Reference versions of the reports -----------------------------------------
+# -- Brute-force versions of the reports -----------------------------------------
 
 def documents_of(rows):
     """(row, root element) for every row that is a policy document."""

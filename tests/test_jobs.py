@@ -86,7 +86,7 @@ def test_integrity_finds_conflicts_and_orphans(spark):
     assert integrity.orphan_rows(child, parents).collect()[0][0] == 1
 
 
-def test_views_match_joins_of_reference_tables(spark, sf_small, expected):
+def test_views_match_joins_of_brute_force_tables(spark, sf_small, expected):
     req = {r["PK_PersAutoPolicyModRq"]: r for r in expected["request"]}
     lines = distinct(expected["producer_info"], "PK_Producer_ProducerInfo")
     got = rows_of(views.join_parent_query(spark, sf_small))

@@ -1,4 +1,4 @@
-"""Validation, parsing and profile reports against hand-written references."""
+"""Validation, parsing and profile reports against brute-force versions."""
 
 from collections import Counter
 

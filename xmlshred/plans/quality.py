@@ -107,7 +107,7 @@ def sender_document_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return sender_counts(read_table(spark, data_dir, MESSAGES))
 
 
-# Reference statements over the raw table, for tests (DuckDB dialect).
+# Statements of the same results over the raw table, used by tests (DuckDB dialect).
 EARLIEST_DELIVERY_SQL = """
 SELECT msg_id, sender_code, sent_at, received_at, xml
 FROM (SELECT *, row_number() OVER (PARTITION BY msg_id ORDER BY received_at) AS rn FROM policy_messages)
