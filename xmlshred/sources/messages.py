@@ -82,20 +82,24 @@ def classify_messages(df: DataFrame, tree: ElementTree | None = None, xml_col: s
     out = staged.withColumns({"well_formed": F.coalesce(well_formed, F.lit(False)), "reason": reason})
     doc = F.col("_parsed") if strict else F.col("_parsed").dropFields(CORRUPT)
     out = out.withColumn("doc", F.when(F.col("reason").isNull(), doc))
-    return out.withColumn("root_tag", F.when(F.col("well_formed"), F.col("root_tag"))).drop("_parsed")
+    out = out.withColumn("root_tag", F.when(F.col("well_formed"), F.col("root_tag"))).drop("_parsed")
+    return parse_barrier(out)
+
+
+def parse_barrier(df: DataFrame) -> DataFrame:
+    """Pass the rows through ``inline_outer`` of a one-element array.
+
+    A generator is a barrier the optimizer does not push filters through, so a
+    later filter on ``reason`` or ``doc`` cannot drag a second copy of the
+    parse below itself; the parse stays one expression, evaluated once."""
+    return df.select(F.inline_outer(F.array(F.struct(*[F.col(x) for x in df.columns]))))
 
 
 def documents(df: DataFrame, tree: ElementTree | None = None, xml_col: str = "xml",
               schema: T.StructType | None = None) -> DataFrame:
-    """Only the rows that are documents, each with its parsed ``doc``.
-
-    The rows go through ``inline_outer`` of a one-element array before the
-    filter: a generator is a barrier the optimizer does not push filters
-    through, so the filter cannot drag a second copy of the parse below it."""
+    """Only the rows that are documents, each with its parsed ``doc``."""
     c = classify_messages(df, tree, xml_col, schema)
-    cols = c.columns
-    barrier = c.select(F.inline_outer(F.array(F.struct(*[F.col(x) for x in cols]))))
-    return barrier.where(F.col("reason").isNull()).drop("reason", "well_formed")
+    return c.where(F.col("reason").isNull()).drop("reason", "well_formed")
 
 
 def read_messages(spark, path: str) -> DataFrame:
