@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.keys import child_key
 from ..functions.paths import elements_at, last
@@ -225,3 +226,79 @@ def _child_pairs(p: Column, el: Element, card: str, keep_absent: bool) -> Column
     node = F.get(field, 0) if el.is_repeated else field
     one = F.array(F.struct(child_key(p.getField("k"), el.tag, F.lit(0), node).alias("k"), node.alias("n")))
     return one if keep_absent else F.filter(one, lambda x: x.getField("n").isNotNull())
+
+
+def _field_type(schema: T.StructType, tags: list[str]) -> T.DataType:
+    """The record-schema type of the element at ``tags`` (below the root)."""
+    t: T.DataType = schema
+    for tag in tags:
+        if isinstance(t, T.ArrayType):
+            t = t.elementType
+        t = t[tag].dataType
+    return t.elementType if isinstance(t, T.ArrayType) else t
+
+
+def entity_rows(doc: Column, mapping: Mapping | None = None, root_key_col: Column | None = None) -> dict[str, Column]:
+    """Every entity table's rows for one document, as one array column each.
+
+    The same rows as :meth:`Shredder.table` (foreign keys, primary key,
+    payload), built per row with ``transform`` over the nested arrays: an
+    element's array index is its position among same-tag siblings. One pass
+    over a parsed document yields all tables; writing a table is then an
+    ``explode`` of its own column."""
+    mapping = mapping or policy_mapping()
+    tree = mapping.tree
+    schema = tree.record_schema()
+    rk = root_key_col if root_key_col is not None else root_key(doc, tree.root.tag)
+    root = mapping.root
+    nodes: dict[str, Column] = {root.name: F.array(F.struct(rk.alias("k_" + root.name), doc.alias("n")))}
+    out: dict[str, Column] = {}
+    for e in mapping.ordered():
+        if e.parent is not None:
+            parent = mapping.by_name[e.parent]
+            keys = ["k_" + a.name for a in mapping.ancestors(e)]
+            cur = nodes[e.parent]
+            steps = _steps(tree[parent.path], tree[e.path])
+            for i, el in enumerate(steps):
+                final = i == len(steps) - 1
+                card = e.cardinality if final else "many"
+                keep_absent = e.keep_absent if final else False
+                new_key = "k_" + e.name if final else "k_step"
+                key_from = "k_" + parent.name if i == 0 else "k_step"
+                node_type = _field_type(schema, el.tags[1:])
+                cur = F.flatten(F.transform(cur, _rows_of(el, card, keep_absent, keys, key_from, new_key, node_type)))
+            nodes[e.name] = cur
+        out[e.name] = F.transform(nodes[e.name], _project(e, tree[e.path], mapping.ancestors(e)))
+    return out
+
+
+def _rows_of(el: Element, card: str, keep_absent: bool, keys: list[str], key_from: str, new_key: str,
+             node_type: T.DataType):
+    def children(p: Column) -> Column:
+        carried = [p.getField(k).alias(k) for k in keys]
+        parent_key = p.getField(key_from)
+        field = p.getField("n").getField(el.tag)
+
+        def row(node: Column, pos: Column) -> Column:
+            return F.struct(*carried, child_key(parent_key, el.tag, pos, node).alias(new_key), node.alias("n"))
+
+        if el.is_repeated and card == "many":
+            kids = F.transform(F.coalesce(field, F.array()), lambda n, i: row(n, i))
+            if keep_absent:
+                absent = F.array(row(F.lit(None).cast(node_type), F.lit(0)))
+                return F.when(F.size(kids) > 0, kids).otherwise(absent)
+            return kids
+        node = F.get(field, 0) if el.is_repeated else field
+        one = F.array(row(node, F.lit(0)))
+        return one if keep_absent else F.filter(one, lambda x: x.getField("n").isNotNull())
+
+    return children
+
+
+def _project(e: Entity, el: Element, ancestors: list[Entity]):
+    def project(x: Column) -> Column:
+        fks = [x.getField("k_" + a.name).alias(a.fk_column) for a in ancestors]
+        payload = payload_columns(el, x.getField("n"), e.include_tags, e.exclude_tags)
+        return F.struct(*fks, x.getField("k_" + e.name).alias(e.pk_column), *payload)
+
+    return project

@@ -1,11 +1,11 @@
 """Batch shredding jobs: message queue to eight Parquet tables plus a quarantine.
 
 The job parses every message exactly once into a *staged* table in the shared
-work folder (the parsed struct, the root key and, for rejected rows, the
-original text), then derives the quarantine and each entity table from that
-staged table. Reading it back prunes nested columns, so a table of contract
-lines reads only the ``Producer.ProducerInfo`` subtree. Shredding itself is
-map-only: no table needs a join or a shuffle.
+work folder: for each document, the rows of every entity table (keys and
+payload, computed in the same pass with higher-order array functions), and
+for rejected rows the original text. The quarantine and each entity table are
+then written from that staged table; each write reads only its own column and
+explodes it. Shredding is map-only: no table needs a join or a shuffle.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..model import Mapping
-from ..operators.shred import Shredder, with_root_key
+from ..operators.shred import Shredder, entity_rows, with_root_key
 from ..policy import policy_mapping
 from ..session import read_table, work_dir
 from ..sources.messages import classify_messages
@@ -26,23 +26,54 @@ QUARANTINE_REASONS = ("null", "blank", "malformed")
 MESSAGE_KEYS = ("msg_id", "sender_code", "sent_at", "received_at")
 
 
-def stage_messages(messages: DataFrame, path: str, mapping: Mapping | None = None) -> str:
+ROWS_PREFIX = "_rows_"
+
+
+def stage_messages(messages: DataFrame, path: str, mapping: Mapping | None = None, keep_doc: bool = True,
+                   rows: bool = False) -> str:
     """Parse and classify every message once and write the result to ``path``.
 
-    Documents keep their parsed ``doc`` and ``pk_root``; rejected rows keep
-    their ``reason`` and original ``xml``. Other-root documents are kept with
-    their reason so counts stay complete, but carry no text."""
+    Documents keep their ``pk_root`` and, with ``keep_doc``, their parsed
+    ``doc``; with ``rows`` every entity table's rows of the document are
+    computed in the same pass, one array column per entity (see
+    :func:`xmlshred.operators.shred.entity_rows`). Rejected rows keep their
+    ``reason`` and original ``xml``. Other-root documents are kept with their
+    reason so counts stay complete, but carry no text."""
     mapping = mapping or policy_mapping()
     c = classify_messages(messages, mapping.tree)
     c = with_root_key(c, mapping, name="pk_root")
     keys = [k for k in MESSAGE_KEYS if k in messages.columns]
-    staged = c.select(*keys, "reason",
-                      F.when(F.col("reason").isin(*QUARANTINE_REASONS), F.col("xml")).alias("xml"),
-                      "doc", F.when(F.col("reason").isNull(), F.col("pk_root")).alias("pk_root"))
-    write_table(staged, path)
+    is_doc = F.col("reason").isNull()
+    cols = [*keys, "reason", F.when(F.col("reason").isin(*QUARANTINE_REASONS), F.col("xml")).alias("xml"),
+            F.when(is_doc, F.col("pk_root")).alias("pk_root")]
+    if keep_doc:
+        cols.append("doc")
+    if rows:
+        per_entity = entity_rows(F.col("doc"), mapping, F.col("pk_root"))
+        cols += [F.when(is_doc, c_).alias(ROWS_PREFIX + name) for name, c_ in per_entity.items()]
+    write_table(c.select(*cols), path)
     return path
 
 
+def staged_table(staged: DataFrame, entity: str, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One entity table from a stage written with ``rows=True``: an explode of
+    that entity's column only (the other columns are never read)."""
+    return (staged.select(*carry, F.explode(ROWS_PREFIX + entity).alias("_r"))
+            .select(*carry, "_r.*"))
+
+
+class StagedTables:
+    """Entity tables read from a stage written with ``rows=True``."""
+
+    def __init__(self, staged: DataFrame, mapping: Mapping | None = None, carry: tuple[str, ...] = ()):
+        self.staged = staged
+        self.mapping = mapping or policy_mapping()
+        self.carry = carry
+
+    def table(self, name: str) -> DataFrame:
+        return staged_table(self.staged, name, self.carry)
+
+
 def quarantine_rows(staged: DataFrame) -> DataFrame:
     """Rows that cannot be shredded: null, blank or not well-formed text."""
     keys = [k for k in MESSAGE_KEYS if k in staged.columns]
@@ -58,7 +89,10 @@ def shred_staged(staged: DataFrame, target_dir: str, mapping: Mapping | None = N
     """Write every entity table (and the quarantine) from a staged table."""
     mapping = mapping or policy_mapping()
     paths = {}
-    shredder = Shredder(staged_documents(staged), mapping, carry=carry, root_key="pk_root")
+    if ROWS_PREFIX + mapping.root.name in staged.columns:
+        shredder = StagedTables(staged, mapping, carry)
+    else:
+        shredder = Shredder(staged_documents(staged), mapping, carry=carry, root_key="pk_root")
     for e in mapping.ordered():
         paths[e.table_name] = write_table(shredder.table(e.name), os.path.join(target_dir, e.table_name))
     if quarantine_dir:
@@ -71,7 +105,7 @@ def run_batch(spark: SparkSession, messages: DataFrame, target_dir: str, quarant
     """Shred a frame of queue messages into ``target_dir``: one Parquet folder
     per table (overwritten) and the rejected rows in ``quarantine_dir``."""
     mapping = mapping or policy_mapping()
-    stage = stage_messages(messages, work_dir(spark, "staged-messages"), mapping)
+    stage = stage_messages(messages, work_dir(spark, "staged-messages"), mapping, keep_doc=False, rows=True)
     staged = spark.read.parquet(stage)
     return shred_staged(staged, target_dir, mapping, quarantine_dir)
 

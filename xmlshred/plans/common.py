@@ -5,20 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.relate import dedupe_by_key
-from ..operators.shred import Shredder
 from ..policy import policy_mapping
 from ..session import read_table, work_dir
-from .batch import stage_messages, staged_documents
+from .batch import StagedTables, stage_messages
 
 
-def staged_shredder(spark: SparkSession, data_dir: str, carry: tuple[str, ...] = ()) -> Shredder:
-    """Parse ``policy_messages`` once into a staged table in the work folder and
-    return a shredder over it, so several tables do not parse the text again."""
-    path = stage_messages(read_table(spark, data_dir, "policy_messages"), work_dir(spark, "staged-messages"))
-    return Shredder(staged_documents(spark.read.parquet(path)), policy_mapping(), carry=carry, root_key="pk_root")
+def staged_shredder(spark: SparkSession, data_dir: str) -> StagedTables:
+    """Parse ``policy_messages`` once into a staged table of every entity's rows
+    in the work folder, so several tables do not parse the text again."""
+    path = stage_messages(read_table(spark, data_dir, "policy_messages"), work_dir(spark, "staged-messages"),
+                          keep_doc=False, rows=True)
+    return StagedTables(spark.read.parquet(path), policy_mapping())
 
 
-def distinct_tables(shredder: Shredder, names: list[str]) -> dict[str, DataFrame]:
+def distinct_tables(shredder, names: list[str]) -> dict[str, DataFrame]:
     """The named entity tables, each collapsed to one row per primary key."""
     m = shredder.mapping
     return {n: dedupe_by_key(shredder.table(n), m.by_name[n].pk_column) for n in names}
