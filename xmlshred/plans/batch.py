@@ -55,6 +55,21 @@ def stage_messages(messages: DataFrame, path: str, mapping: Mapping | None = Non
     return path
 
 
+def with_entity_rows(df: DataFrame, mapping: Mapping | None = None, keep: tuple[str, ...] = (),
+                     doc_col: str = "doc", key_col: str = "pk_root") -> DataFrame:
+    """``keep`` columns plus one row-array column per entity, computed from a
+    parsed document and its root key (rows with a NULL document get NULL)."""
+    mapping = mapping or policy_mapping()
+    per_entity = entity_rows(F.col(doc_col), mapping, F.col(key_col))
+    present = F.col(doc_col).isNotNull()
+    return df.select(*keep, *[F.when(present, c).alias(ROWS_PREFIX + n) for n, c in per_entity.items()])
+
+
+def row_columns(mapping: Mapping | None = None) -> list[str]:
+    mapping = mapping or policy_mapping()
+    return [ROWS_PREFIX + e.name for e in mapping.ordered()]
+
+
 def staged_table(staged: DataFrame, entity: str, carry: tuple[str, ...] = ()) -> DataFrame:
     """One entity table from a stage written with ``rows=True``: an explode of
     that entity's column only (the other columns are never read)."""
