@@ -193,3 +193,18 @@ def test_config_tables_match_bundled_mapping(spark, sf_small):
     assert m.tree.rows() == policy_tree().rows()
     assert [vars(e) for e in m.entities] == [vars(e) for e in policy_mapping().entities]
     assert m.tree.record_schema() == policy_tree().record_schema()
+
+
+def test_join_helpers_keep_shared_column_once_and_never_match_null_keys(spark):
+    from xmlshred.operators.relate import join_on, join_using
+
+    # Small made-up key tables; the NULL ids must not pair with each other.
+    left = spark.createDataFrame([("a", "1"), ("a", None), ("b", "2")], "k string, id string")
+    right = spark.createDataFrame([("a", "1", "x"), ("a", None, "y"), ("c", "3", "z")], "k string, id string, v string")
+    using = join_using(left, right.select("k", "v"), "k")
+    assert using.columns == ["k", "id", "v"]
+    assert sorted((tuple(r) for r in using.collect()), key=str) == sorted([("a", "1", "x"), ("a", "1", "y"), ("a", None, "x"),
+                                                       ("a", None, "y")], key=str)
+    composite = join_on(left, right, [("k", "k"), ("id", "id")], ["v"])
+    assert sorted(((r["k"], r["id"], r["v"]) for r in composite.collect()), key=str) == sorted(
+        [("a", "1", "x"), ("a", None, None), ("b", "2", None)], key=str)

@@ -51,5 +51,18 @@ def test_shredding_plan_parses_once_without_exchange(spark, sf_small):
     df = T.policy_tax_identity(spark, sf_small)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert plan.count("from_xml(") == 1
-    assert "Exchange" not in plan
+    # The only shuffle allowed is the round-robin spread of a scan with fewer
+    # splits than cores; nothing is partitioned by key.
+    exchanges = [line for line in plan.splitlines() if "Exchange" in line]
+    assert len(exchanges) <= 1 and all("RoundRobinPartitioning" in line for line in exchanges)
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+    assert "ReadSchema: struct<xml:string>" in plan
+
+
+def test_balance_is_a_no_op_with_enough_splits(spark, sf_small):
+    from xmlshred.sources.messages import balance
+
+    df = spark.read.parquet(f"{sf_small}/policy_messages.parquet")
+    assert balance(df, min_partitions=df.rdd.getNumPartitions()) is df
+    spread = balance(df, min_partitions=df.rdd.getNumPartitions() + 3)
+    assert spread.rdd.getNumPartitions() == df.rdd.getNumPartitions() + 3

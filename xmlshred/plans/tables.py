@@ -18,13 +18,14 @@ from ..sources.messages import documents
 MESSAGES = "policy_messages"
 
 
-def policy_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows of ``policy_messages`` that are policy-change documents, with ``doc``."""
-    return documents(read_table(spark, data_dir, MESSAGES))
+def policy_documents(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Rows of ``policy_messages`` that are policy-change documents, with
+    ``doc`` and the ``keep`` columns (only those and the text are scanned)."""
+    return documents(read_table(spark, data_dir, MESSAGES).select(*keep, "xml"))
 
 
 def policy_shredder(spark: SparkSession, data_dir: str, carry: tuple[str, ...] = ()) -> Shredder:
-    return Shredder(policy_documents(spark, data_dir), policy_mapping(), carry)
+    return Shredder(policy_documents(spark, data_dir, carry), policy_mapping(), carry)
 
 
 def policy_request(spark: SparkSession, data_dir: str) -> DataFrame:
