@@ -3,9 +3,10 @@
 The landing folder is read as a stream with the XML file source (row tag and
 declared schema). The file source's log in the checkpoint records which files
 each micro-batch took, so a restart neither reprocesses nor skips a file, and
-a file always falls whole into one micro-batch. Each batch is staged, files
-holding a corrupt record are quarantined by path, and the records of the other
-files are shredded into the ``stream_batch=<id>`` partition of every table.
+a file always falls whole into one micro-batch. Each batch is staged with
+every entity's rows computed in the same pass, files holding a corrupt record
+are quarantined by path, and the rows of the other files are exploded into the
+``stream_batch=<id>`` partition of every table.
 """
 
 from __future__ import annotations
@@ -17,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..model import Mapping
-from ..operators.shred import Shredder, with_root_key
+from ..operators.shred import with_root_key
+from ..plans.batch import StagedTables, with_entity_rows
 from ..plans.files import split_files
 from ..policy import policy_mapping
 from ..sources.messages import CORRUPT, parse_options, with_corrupt_field
@@ -46,11 +48,13 @@ def start_file_stream(spark: SparkSession, landing: str, target_dir: str, checkp
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         stage = os.path.join(target_dir, "_stage", f"{BATCH}={batch_id}")
-        write_table(with_root_key(batch, mapping, name="pk_root"), stage)
+        recs = with_entity_rows(with_root_key(batch, mapping, name="pk_root"), mapping,
+                                keep=("path", "corrupt", "pk_root"))
+        write_table(recs, stage)
         good, bad = split_files(batch.sparkSession.read.parquet(stage))
         write_table(bad.withColumn(BATCH, F.lit(batch_id)), os.path.join(target_dir, "_quarantine"),
                     partition_by=[BATCH])
-        shredder = Shredder(good.withColumn(BATCH, F.lit(batch_id)), mapping, carry=(BATCH,), root_key="pk_root")
+        shredder = StagedTables(good.withColumn(BATCH, F.lit(batch_id)), mapping, carry=(BATCH,))
         for e in mapping.ordered():
             write_table(shredder.table(e.name), os.path.join(target_dir, e.table_name), partition_by=[BATCH])
 
