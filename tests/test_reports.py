@@ -193,3 +193,23 @@ def test_approx_distinct_within_tolerance(spark, folder):
         assert got[k]["deliveries"] == n
         assert abs(got[k]["requests"] - len(reqs)) <= 0.05 * len(reqs)
         assert abs(got[k]["documents"] - len(keys)) <= 0.05 * len(keys)
+
+
+def test_sender_reject_rate_daily(spark, folder):
+    want = Counter()
+    for r in raw_rows(folder):
+        reason, _ = brute.classify(r["xml"])
+        k = (r["sender_code"], r["received_at"].date())
+        want[k + ("deliveries",)] += 1
+        if reason in ("null", "blank", "malformed"):
+            want[k + (reason,)] += 1
+            want[k + ("quarantined",)] += 1
+    got = rows_of(quality.sender_reject_rate_daily(spark, folder))
+    assert len(got) == len({k[:2] for k in want})
+    for g in got:
+        k = (g["sender_code"], g["day"])
+        assert g["deliveries"] == want[k + ("deliveries",)]
+        assert g["quarantined"] == want[k + ("quarantined",)]
+        for reason in ("null", "blank", "malformed"):
+            assert g[f"{reason}_rows"] == want[k + (reason,)]
+        assert g["quarantined_share"] == pytest.approx(g["quarantined"] / g["deliveries"])

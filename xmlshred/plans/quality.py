@@ -10,6 +10,7 @@ from ..functions.text import blank_to_null, xml_fingerprint as fingerprint
 from ..session import read_table, work_dir
 from ..sources.messages import classify_messages
 from ..sources.sinks import write_table
+from .batch import QUARANTINE_REASONS
 
 MESSAGES = "policy_messages"
 
@@ -107,6 +108,28 @@ def sender_document_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return sender_counts(read_table(spark, data_dir, MESSAGES))
 
 
+def daily_reject_rates(messages: DataFrame) -> DataFrame:
+    """Per sender and UTC day of receipt: deliveries, rows quarantined for each
+    reason, and the quarantined share, to spot a sender that starts sending
+    broken text. Rows of another root element are not quarantined.
+
+    One aggregation with partial aggregation before the shuffle, so a hot
+    sender folds into one row per task and day."""
+    c = classify_messages(messages)
+    reason = F.col("reason")
+    counts = {f"{r}_rows": F.count(F.when(reason == r, 1)) for r in QUARANTINE_REASONS}
+    out = c.groupBy("sender_code", F.to_date("received_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("deliveries"), *[v.alias(k) for k, v in counts.items()])
+    quarantined = sum((F.col(k) for k in counts), F.lit(0))
+    return out.select("sender_code", "day", "deliveries", quarantined.cast("bigint").alias("quarantined"),
+                      *counts, (quarantined / F.col("deliveries")).alias("quarantined_share"))
+
+
+def sender_reject_rate_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily quarantine counts and share per sender code."""
+    return daily_reject_rates(read_table(spark, data_dir, MESSAGES).select("sender_code", "received_at", "xml"))
+
+
 # Statements of the same results over the raw table, used by tests (DuckDB dialect).
 EARLIEST_DELIVERY_SQL = """
 SELECT msg_id, sender_code, sent_at, received_at, xml
