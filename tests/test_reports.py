@@ -213,3 +213,39 @@ def test_sender_reject_rate_daily(spark, folder):
         for reason in ("null", "blank", "malformed"):
             assert g[f"{reason}_rows"] == want[k + (reason,)]
         assert g["quarantined_share"] == pytest.approx(g["quarantined"] / g["deliveries"])
+
+
+@pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
+def test_request_effective_date_changes(spark, request, which):
+    from xmlshred.plans import versions
+
+    folder = request.getfixturevalue(which)
+
+    first = {}
+    for r, root in brute.documents_of(raw_rows(folder)):
+        doc = brute.parse_value(root, brute.element_row(brute.ROOT_TAG))
+        req = brute.blank_null(doc["RequId"])
+        if req is None:
+            continue
+        k = (req, brute.key(None, brute.ROOT_TAG, 0, doc))
+        dates = tuple(brute.blank_null((doc[t] or {}).get("_VALUE"))
+                      for t in ("TransactionRequestDt", "TransactionEffectiveDt"))
+        seen = first.get(k)
+        first[k] = (min(seen[0], r["received_at"]) if seen else r["received_at"], dates)
+    by_req = {}
+    for (req, pk), (at, dates) in first.items():
+        by_req.setdefault(req, []).append((at, pk, dates))
+    want = []
+    for req, vs in by_req.items():
+        if len(vs) < 2:
+            continue
+        prev = None
+        for i, (at, pk, (req_dt, eff_dt)) in enumerate(sorted(vs)):
+            want.append(dict(RequId=req, version=i + 1, PK_PersAutoPolicyModRq=pk, TransactionRequestDt=req_dt,
+                             TransactionEffectiveDt=eff_dt, effective_changed=None if i == 0 else eff_dt != prev))
+            prev = eff_dt
+    got = rows_of(versions.request_effective_date_changes(spark, folder))
+    cols = ["RequId", "version", "PK_PersAutoPolicyModRq", "TransactionRequestDt", "TransactionEffectiveDt",
+            "effective_changed"]
+    assert want or which != "sf_mid"
+    assert multiset(got, cols) == multiset(want, cols)
