@@ -289,3 +289,22 @@ def test_file_jobs(spark, sf_small, tmp_path):
         b = {r[pk] for r in expected[ENTITY_OF[name]]}
         assert both[name]["row_count"] == len(a | b)
         assert both[name]["from_both"] == len(a & b)
+
+
+def test_file_record_lineage(spark, sf_small, tmp_path):
+    landing = str(tmp_path / "landing")
+    _, docs = file_expectation(land(sf_small, landing))
+    want = Counter()
+    req_of = {}
+    for d in docs:
+        _, root = brute.classify(d["xml"])
+        doc = brute.parse_value(root, brute.element_row(brute.ROOT_TAG))
+        k = (d["path"].split("file:/landing/")[1], brute.key(None, brute.ROOT_TAG, 0, doc))
+        want[k] += 1
+        req_of[k] = brute.blank_null(doc["RequId"])
+    got = rows_of(files.record_lineage(spark, landing))
+    prefix = "file:" + landing + "/"
+    assert all(r["path"].startswith(prefix) for r in got)
+    got_map = {(r["path"][len(prefix):], r["PK_PersAutoPolicyModRq"]): (r["copies"], r["RequId"]) for r in got}
+    assert len(got) == len(got_map)
+    assert got_map == {k: (n, req_of[k]) for k, n in want.items()}
