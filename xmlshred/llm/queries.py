@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..session import read_table
-from . import mixing, substring_dedup, top_k
+from . import best_fit, language_ppm, mixing, near_dedup, substring_dedup, top_k
 from .words import GAP
 
 
@@ -33,3 +33,23 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten largest inner products of every hundredth vector with all others."""
     vectors = read_table(spark, data_dir, "embeddings").select("vec_id", top_k.scaled("embedding").alias("vector"))
     return top_k.top_products(vectors, F.col("vec_id") % 100 == 0)
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near copies that each document is in, and which one stands for it."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return near_dedup.near_duplicates(docs).drop("text")
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, learnt from four fifths of the labelled ones."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    model = language_ppm.train(docs.where(~held_out).select("text", "lang"))
+    return (language_ppm.predict(docs.select("doc_id", "text", held_out.alias("held_out")), model)
+            .select("doc_id", "held_out", "lang_pred", "score"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into training sequences without copies side by side."""
+    return best_fit.pack_documents(read_table(spark, data_dir, "documents"))
