@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..session import read_table
-from . import best_fit, language_ppm, mixing, near_dedup, substring_dedup, top_k
+from . import best_fit, language_ppm, main_text, mixing, near_dedup, quality_rules, substring_dedup, top_k
 from .words import GAP
 
 
@@ -53,3 +53,14 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into training sequences without copies side by side."""
     return best_fit.pack_documents(read_table(spark, data_dir, "documents"))
+
+
+def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of each document's text and whether the quality rules keep it."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "lang", "text")
+    return quality_rules.judge(docs, read_table(spark, data_dir, "labels")).drop("lang")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    return main_text.extract(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
