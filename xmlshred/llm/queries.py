@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ..session import read_table
-from . import best_fit, language_ppm, main_text, mixing, near_dedup, quality_rules, substring_dedup, top_k
+from ..session import read_table, work_dir
+from . import best_fit, language_ppm, main_text, mixing, near_dedup, quality_rules, substring_dedup, token_order, top_k, warc
 from .words import GAP
 
 
@@ -64,3 +64,15 @@ def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page."""
     return main_text.extract(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What archives of all pages hold after each record got a gzip member of its own."""
+    folder = work_dir(spark, "archives")
+    written = warc.write_archives(read_table(spark, data_dir, "pages"), f"{folder}/whole")
+    return warc.read_records(warc.normalise(warc.originals(written), f"{folder}/members"))
+
+
+def ordered_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as token sequences, each at its slot in the training order."""
+    return token_order.training_order(read_table(spark, data_dir, "documents"), key=20250101)
