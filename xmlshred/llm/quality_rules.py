@@ -117,6 +117,20 @@ def safe_cutoffs(labelled: DataFrame, most_rejected: float = 0.03, doubt: float
     return (safe.where(gain > 0).groupBy("stratum", "rule").agg(F.max_by("cutoff", F.struct(gain, "cutoff")).alias("cutoff")).collect())
 
 
+def _with_stratum(docs: DataFrame, stratum: str) -> DataFrame:
+    return measure(without(docs, "kept", "stratum").withColumn("stratum", F.coalesce(F.col(f"`{stratum}`").cast("string"), F.lit(""))))
+
+
+def _rejected(measured: DataFrame, labels: DataFrame) -> Column:
+    """Whether a measured document fails the base rules or a cutoff of its stratum."""
+    known = labels.where(F.col("quality").isNotNull()).groupBy("doc_id").agg((F.max("quality") == 1).alias("good"))
+    labelled = measured.where(~F.col("base_failed")).select("doc_id", "stratum", "n_lines", *_COUNTS).join(known, "doc_id")
+    rejected, values = F.col("base_failed"), _measures()
+    for row in safe_cutoffs(labelled):
+        rejected = rejected | ((F.col("stratum") == row["stratum"]) & (values[row["rule"]] > row["cutoff"]))
+    return rejected
+
+
 def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
     """The counts of :func:`measure` without the text, and ``kept``.
 
@@ -124,11 +138,15 @@ def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFram
     pass the base rules count for the cutoffs, and of repeated labels any that says
     good does. ``stratum`` names the column whose values get cutoffs of their own;
     null is one of them. The driver holds the cutoffs of strata with enough labels."""
-    measured = stage(measure(without(docs, "kept", "stratum").withColumn("stratum", F.coalesce(F.col(f"`{stratum}`").cast("string"), F.lit("")))).drop("text"), "measured")
-    known = labels.where(F.col("quality").isNotNull()).groupBy("doc_id").agg((F.max("quality") == 1).alias("good"))
-    labelled = measured.where(~F.col("base_failed")).select("doc_id", "stratum", "n_lines", *_COUNTS).join(known, "doc_id")
-    rejected = F.col("base_failed")
-    values = _measures()
-    for row in safe_cutoffs(labelled):
-        rejected = rejected | ((F.col("stratum") == row["stratum"]) & (values[row["rule"]] > row["cutoff"]))
-    return measured.withColumn("kept", ~rejected).drop("stratum", "n_lines")
+    measured = stage(_with_stratum(docs, stratum).drop("text"), "measured")
+    return measured.withColumn("kept", ~_rejected(measured, labels)).drop("stratum", "n_lines")
+
+
+def keep_good(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
+    """The rows of ``docs`` that :func:`judge` keeps, unchanged."""
+    known = docs.join(labels.select("doc_id").distinct(), "doc_id", "left_semi")
+    rejected = _rejected(stage(_with_stratum(known, stratum).drop("text"), "measured"), labels)
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    measured = _with_stratum(docs.select(row, "doc_id", "text", f"`{stratum}`"), stratum)
+    # not a filter: Spark would move it below the measures and work them out for each use
+    return measured.select(F.inline(F.when(~rejected, F.array("row"))))
