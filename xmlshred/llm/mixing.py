@@ -20,7 +20,7 @@ from .permute import permute
 from .tables import without
 from .words import WORD
 
-_PLACE = ("source_rank", "bucket", "place", "size", "start")
+_PLACE = ("source_rank", "bucket", "place", "size", "start", "text_hash")
 
 
 @dataclass(frozen=True)
@@ -97,7 +97,7 @@ def mix_sources(docs: DataFrame, recipe: Recipe = Recipe(), with_text: bool = Tr
     of the rows is placed by many tasks."""
     docs = without(docs, "size", "source_size", "target", "row_key", "shard", "slot", "block", "taken", *_PLACE)
     sized = docs.withColumns({
-        "size": _size(),
+        "size": _size(), "text_hash": F.xxhash64("text"),
         "bucket": F.pmod(F.xxhash64("doc_id", "text"), F.lit(recipe.buckets)).cast("int")})
     spark = docs.sparkSession
     sources = sized.groupBy("source").agg(F.sum("size").alias("n")).collect()
@@ -112,7 +112,7 @@ def mix_sources(docs: DataFrame, recipe: Recipe = Recipe(), with_text: bool = Tr
         "mix_source string, source_rank int, source_size long, target double")
     ranked = sized.join(table, sized["source"].eqNullSafe(table["mix_source"])).drop("mix_source")
 
-    inside = Window.partitionBy("source_rank", "bucket").orderBy("doc_id", F.xxhash64("text"), "size")
+    inside = Window.partitionBy("source_rank", "bucket").orderBy("doc_id", "text_hash", "size")
     placed = ranked.withColumns({
         "place": F.row_number().over(inside),
         "start": F.sum("size").over(inside.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")})
