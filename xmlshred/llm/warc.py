@@ -19,7 +19,7 @@ from io import BufferedReader
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, GroupedData, functions as F
 
 from .shared_files import opened, written
 from .tables import stage
@@ -97,6 +97,13 @@ def originals(written_records: DataFrame) -> DataFrame:
             .select("archive", "number", "revisits", F.col("held.page_id").alias("original")))
 
 
+def _by_archive(rows: DataFrame) -> GroupedData:
+    """Rows grouped by archive, and dealt over enough tasks: Spark would merge these
+    short rows into one task, though an archive's file takes long to go through."""
+    archives = rows.select("archive").distinct().count()
+    return rows.repartition(max(1, 2 * archives), "archive").groupBy("archive")
+
+
 def normalise(known: DataFrame, folder: str) -> DataFrame:
     """Rewrite archives record by record. ``known`` has a row for each record:
     ``archive``, ``number``, ``revisits`` and ``original``, the page whose record holds
@@ -124,7 +131,7 @@ def normalise(known: DataFrame, folder: str) -> DataFrame:
             index.write("".join(f"{x}\n" for x in lines).encode())
         return pa.table({"archive": [path] * len(offsets), "offset": pa.array(offsets, pa.int64()), "length": pa.array(lengths, pa.int64())})
 
-    return stage(known.groupBy("archive").applyInArrow(rewrite, "archive string, offset long, length long"), "warc-index")
+    return stage(_by_archive(known).applyInArrow(rewrite, "archive string, offset long, length long"), "warc-index")
 
 
 def read_records(index: DataFrame) -> DataFrame:
@@ -155,5 +162,5 @@ def read_records(index: DataFrame) -> DataFrame:
         types = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64()]
         return pa.table([pa.array(c, t) for c, t in zip(columns, types)], ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"])
 
-    return index.groupBy("archive").applyInArrow(
+    return _by_archive(index).applyInArrow(
         read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
