@@ -53,15 +53,3 @@ def odd_dir() -> str:
 @pytest.fixture()
 def scratch(tmp_path) -> str:
     return str(tmp_path)
-
-
-def rows_of(df):
-    return [r.asDict(recursive=True) for r in df.collect()]
-
-
-def multiset(rows, cols=None):
-    from collections import Counter
-
-    if cols is None and rows:
-        cols = sorted(rows[0])
-    return Counter(tuple(r.get(c) for c in cols) for r in rows)

@@ -6,7 +6,7 @@ policy-change messages.
 
 import pytest
 
-from conftest import rows_of
+from helpers import rows_of
 from xmlshred.model import ElementTree, Mapping, MappingError
 from xmlshred.operators.shred import Shredder
 from xmlshred.plans.layout import compare_layouts

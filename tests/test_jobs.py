@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import brute
-from conftest import multiset, rows_of
+from helpers import multiset, rows_of
 from xmlshred.plans import batch, files, incremental, integrity, mapping, versions, views
 from xmlshred.policy import POLICY_ENTITIES, TABLE_ORDER
 from xmlshred.streaming.files import start_file_stream
@@ -308,3 +308,27 @@ def test_file_record_lineage(spark, sf_small, tmp_path):
     got_map = {(r["path"][len(prefix):], r["PK_PersAutoPolicyModRq"]): (r["copies"], r["RequId"]) for r in got}
     assert len(got) == len(got_map)
     assert got_map == {k: (n, req_of[k]) for k, n in want.items()}
+
+
+def test_late_day_stores_no_key_twice(spark, scratch):
+    """A day that arrives after later ones were merged holds a copy of a later
+    document; sessions may be in any time zone. Messages made up for the test."""
+    import datetime as dt
+
+    from xmlshred.plans.incremental import run_incremental, stored_table
+
+    doc = lambda n: f"<PersAutoPolicyModRq><RequId>{n}</RequId></PersAutoPolicyModRq>"
+    at = lambda d: dt.datetime(2025, 1, d, 23, 30, tzinfo=dt.timezone.utc)
+    rows = [(1, "S", at(1), at(1), doc("a")), (3, "S", at(3), at(3), doc("c"))]
+    late = [(2, "S", at(2), at(2), doc("b")), (4, "S", at(2), at(2), doc("c"))]
+    make = lambda r: spark.createDataFrame(r, "msg_id long, sender_code string, sent_at timestamp, received_at timestamp, xml string")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        assert run_incremental(spark, make(rows), scratch) == [dt.date(2025, 1, 1), dt.date(2025, 1, 3)]
+        run_incremental(spark, make(rows + late), scratch)
+        run_incremental(spark, make(rows + late), scratch, rerun=[dt.date(2025, 1, 1)])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    ids = [r["RequId"] for r in stored_table(spark, scratch, "TABLE_PersAutoPolicyModRq").select("RequId").collect()]
+    assert sorted(ids) == ["a", "b", "c"]

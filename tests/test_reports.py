@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import brute
-from conftest import multiset, rows_of
+from helpers import multiset, rows_of
 from xmlshred.plans import profiles, quality, views
 
 

@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from brute import shred_messages
-from conftest import multiset, rows_of
+from helpers import multiset, rows_of
 from xmlshred.plans import tables as T
 
 QUERIES = {
@@ -59,10 +59,31 @@ def test_shredding_plan_parses_once_without_exchange(spark, sf_small):
     assert "ReadSchema: struct<xml:string>" in plan
 
 
-def test_balance_is_a_no_op_with_enough_splits(spark, sf_small):
-    from xmlshred.sources.messages import balance
+def test_building_a_table_query_runs_nothing(spark, sf_small):
+    """Only reading a file's schema may start a job; dealing rows out is a setting."""
+    from xmlshred.sources.messages import PARSE_PARTITIONS, classify_messages
 
     df = spark.read.parquet(f"{sf_small}/policy_messages.parquet")
-    assert balance(df, min_partitions=df.rdd.getNumPartitions()) is df
-    spread = balance(df, min_partitions=df.rdd.getNumPartitions() + 3)
-    assert spread.rdd.getNumPartitions() == df.rdd.getNumPartitions() + 3
+    derived = df.join(df.groupBy("msg_id").count(), "msg_id")
+    spark.sparkContext.setJobGroup("building", "")
+    classify_messages(derived)
+    assert spark.sparkContext.statusTracker().getJobIdsForGroup("building") == []
+    spark.conf.set(PARSE_PARTITIONS, "7")
+    try:
+        plan = classify_messages(df)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset(PARSE_PARTITIONS)
+        spark.sparkContext.setJobGroup("", "")
+    assert "RoundRobinPartitioning(7)" in plan
+
+
+def test_document_type_and_second_root(spark):
+    """Texts made up for the test."""
+    from xmlshred.sources.messages import classify_messages
+
+    root = "PersAutoPolicyModRq"
+    one = f"<{root}><RequId>1</RequId></{root}>"
+    texts = {f"<!DOCTYPE {root}>{one}": None, f'<?xml version="1.0"?>\n<!DOCTYPE {root} [<!ELEMENT a ANY>]>\n{one}': None,
+             one + one: "malformed", f"{one}\n<!-- x -->{one}": "malformed", one + "<!-- end -->": None}
+    rows = classify_messages(spark.createDataFrame([(t,) for t in texts], "xml string")).collect()
+    assert {r["xml"]: r["reason"] for r in rows} == texts

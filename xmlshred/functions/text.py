@@ -18,11 +18,16 @@ NON_WS = "[^ \\t\\r\\n]"
 _COMMENT = "<!--(?:(?!-->)[\\s\\S])*-->"
 _PI = "<\\?(?:(?!\\?>)[\\s\\S])*\\?>"
 _MISC = f"(?:{WS}|{_COMMENT}|{_PI})"
+# The document type may stand before the root, with declarations in brackets.
+_DOCTYPE = "<!DOCTYPE[^>\\[]*(?:\\[[^\\]]*\\][^>]*)?>"
+_PROLOG = f"(?:{_MISC}|{_DOCTYPE})"
 _NAME = "[^\\s/>!?<]+"
 
-_ROOT_TAG_RE = f"^{_MISC}*<({_NAME})"
+_ROOT_TAG_RE = f"^{_PROLOG}*<({_NAME})"
 _LAST_END_TAG_RE = f"</({_NAME})\\s*>{_MISC}*$"
-_SELF_CLOSED_ROOT_RE = f"^{_MISC}*<{_NAME}(?:\\s[^<>]*)?/>{_MISC}*$"
+_SELF_CLOSED_ROOT_RE = f"^{_PROLOG}*<{_NAME}(?:\\s[^<>]*)?/>{_MISC}*$"
+# A second root element of the same name right after the first.
+_NEXT_ROOT_RE = f"^</({_NAME})\\s*>{_MISC}*<\\1[\\s/>]"
 
 BOM = "\ufeff"
 
@@ -58,7 +63,7 @@ def is_blank(c) -> Column:
 def strip_bom(c) -> Column:
     """Remove one leading UTF-8 byte-order mark."""
     c = _col(c)
-    return F.when(c.startswith(BOM), F.substring(c, 2, 1 << 30)).otherwise(c)
+    return F.when(c.startswith(BOM), F.substring(c, F.lit(2), F.length(c))).otherwise(c)
 
 
 def root_tag(xml) -> Column:
@@ -69,7 +74,7 @@ def root_tag(xml) -> Column:
 
 def closes_root(xml, root) -> Column:
     """True when nothing but white space, comments and processing instructions
-    follows the root element: the text ends in the root's end tag, or the root
+    follows the root element, not even a second root: the text ends in the root's end tag, or the root
     is the only, self-closed, element. The parser stops reading at the end of
     the root, so trailing junk is caught here instead."""
     xml = _col(xml)
@@ -78,7 +83,8 @@ def closes_root(xml, root) -> Column:
     last_end = F.regexp_replace(F.substring_index(tail, "</", -1), "\\s*>$", "")
     simple = tail.endswith(">") & ~tail.endswith("-->") & ~tail.endswith("?>") & ~tail.endswith("/>")
     slow = (F.regexp_extract(xml, _LAST_END_TAG_RE, 1) == _col(root)) | xml.rlike(_SELF_CLOSED_ROOT_RE)
-    return F.when(simple, last_end == _col(root)).otherwise(slow)
+    first_end = F.substring(xml, F.position(F.concat(F.lit("</"), _col(root)), xml), F.length(xml))
+    return F.when(simple, last_end == _col(root)).otherwise(slow) & ~first_end.rlike(_NEXT_ROOT_RE)
 
 
 def xml_fingerprint(xml) -> Column:

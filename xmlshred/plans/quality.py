@@ -118,7 +118,7 @@ def daily_reject_rates(messages: DataFrame) -> DataFrame:
     c = classify_messages(messages)
     reason = F.col("reason")
     counts = {f"{r}_rows": F.count(F.when(reason == r, 1)) for r in QUARANTINE_REASONS}
-    out = c.groupBy("sender_code", F.to_date("received_at").alias("day")).agg(
+    out = c.groupBy("sender_code", F.to_date(F.to_utc_timestamp("received_at", F.current_timezone())).alias("day")).agg(
         F.count(F.lit(1)).alias("deliveries"), *[v.alias(k) for k, v in counts.items()])
     quarantined = sum((F.col(k) for k in counts), F.lit(0))
     return out.select("sender_code", "day", "deliveries", quarantined.cast("bigint").alias("quarantined"),

@@ -17,6 +17,7 @@ from ..model import ElementTree
 from ..policy import policy_tree
 
 CORRUPT = "_corrupt_record"
+PARSE_PARTITIONS = "spark.xmlshred.parsePartitions"
 REASONS = ("null", "blank", "malformed", "other_root")
 
 
@@ -45,20 +46,14 @@ def parse_xml(xml: Column, schema: T.StructType, strict: bool = False) -> Column
     return F.from_xml(xml, with_corrupt_field(schema), parse_options())
 
 
-def balance(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread rows over at least ``min_partitions`` tasks (default: the
-    session's default parallelism) before CPU-heavy per-row work.
+def spread(df: DataFrame) -> DataFrame:
+    """Deal rows over as many tasks as the session's ``spark.xmlshred.parsePartitions``
+    says, or leave them where they are if it is unset.
 
-    Parsing XML costs far more per byte than reading it, so a scan that yields
-    fewer partitions than cores (one small file, one row group) would parse on
-    one core. Only then are the rows round-robined; a large input already has
-    many splits, and this is a no-op that adds no shuffle."""
-    if df.isStreaming:
-        return df
-    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
-        return df.repartition(want)
-    return df
+    Parsing XML costs far more than reading it, so a table in one small file is
+    worth dealing out. A large table has splits enough and needs no shuffle."""
+    n = df.sparkSession.conf.get(PARSE_PARTITIONS, None)
+    return df.repartition(int(n)) if n and not df.isStreaming else df
 
 
 def classify_messages(df: DataFrame, tree: ElementTree | None = None, xml_col: str = "xml",
@@ -72,7 +67,7 @@ def classify_messages(df: DataFrame, tree: ElementTree | None = None, xml_col: s
     tree = tree or policy_tree()
     schema = schema or tree.record_schema()
     xml = F.col(xml_col)
-    staged = balance(df).select("*", parse_xml(xml, schema, strict).alias("_parsed"), root_tag(xml).alias("root_tag"))
+    staged = spread(df).select("*", parse_xml(xml, schema, strict).alias("_parsed"), root_tag(xml).alias("root_tag"))
     blank = is_blank(xml)
     parsed_ok = F.lit(True) if strict else F.col("_parsed").getField(CORRUPT).isNull()
     well_formed = (xml.isNotNull() & ~blank & parsed_ok & F.col("root_tag").isNotNull()
@@ -100,8 +95,3 @@ def documents(df: DataFrame, tree: ElementTree | None = None, xml_col: str = "xm
     """Only the rows that are documents, each with its parsed ``doc``."""
     c = classify_messages(df, tree, xml_col, schema)
     return c.where(F.col("reason").isNull()).drop("reason", "well_formed")
-
-
-def read_messages(spark, path: str) -> DataFrame:
-    """The message queue table: ``msg_id, sender_code, sent_at, received_at, xml``."""
-    return spark.read.parquet(path)
