@@ -144,8 +144,7 @@ def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFram
 
 def keep_good(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
     """The rows of ``docs`` that :func:`judge` keeps, unchanged."""
-    known = docs.join(labels.select("doc_id").distinct(), "doc_id", "left_semi")
-    rejected = _rejected(stage(_with_stratum(known, stratum).drop("text"), "measured"), labels)
+    rejected = _rejected(stage(_with_stratum(docs, stratum).select("doc_id", "stratum", "base_failed", "n_lines", *_COUNTS), "measured"), labels)
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
     measured = _with_stratum(docs.select(row, "doc_id", "text", f"`{stratum}`"), stratum)
     # not a filter: Spark would move it below the measures and work them out for each use
