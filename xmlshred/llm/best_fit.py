@@ -67,7 +67,7 @@ def pack(items: Iterable[tuple[int, object, object]], capacity: int, per_source:
 
 
 def pack_documents(docs: DataFrame, capacity: int = 4096, per_source: int = 4, cluster: str | None = None,
-                   group_bytes: int = 12 << 20) -> DataFrame:
+                   group_bytes: int = 6 << 20) -> DataFrame:
     """Sequences of at most ``capacity`` words: ``sequence_id``, ``n_words``,
     ``doc_ids`` (in the order of their text) and ``text``, parts joined by an
     empty line.

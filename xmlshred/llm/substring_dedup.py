@@ -24,8 +24,8 @@ from .words import Words, runs_of, words_of
 _BLOCK, _RANGE, _WORDS, _REMOVED, _KEPT = "_block", "_range", "n_words", "n_removed", "kept_text"
 
 
-def remove_repeats(docs: DataFrame, window: int = 35, block_bytes: int = 12 << 20,
-                   range_entries: int = 2 << 20) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 35, block_bytes: int = 6 << 20,
+                   range_entries: int = 1 << 20) -> DataFrame:
     """``docs`` with ``n_words``, ``n_removed`` and ``kept_text``.
 
     ``kept_text`` is the text without the words covered by a window of ``window``
