@@ -8,7 +8,8 @@ import pytest
 
 from helpers import rows_of
 from xmlshred.model import ElementTree, Mapping, MappingError
-from xmlshred.operators.shred import Shredder
+from xmlshred.operators.shred import Shredder, entity_rows
+from xmlshred.plans.files import file_status
 from xmlshred.plans.layout import compare_layouts
 from xmlshred.policy import POLICY_ELEMENTS, POLICY_ENTITIES
 from xmlshred.sources.messages import classify_messages, documents
@@ -208,3 +209,37 @@ def test_join_helpers_keep_shared_column_once_and_never_match_null_keys(spark):
     composite = join_on(left, right, [("k", "k"), ("id", "id")], ["v"])
     assert sorted(((r["k"], r["id"], r["v"]) for r in composite.collect()), key=str) == sorted(
         [("a", "1", "x"), ("a", None, None), ("b", "2", None)], key=str)
+
+
+def test_names_match_by_case(spark):
+    text = """<PersAutoPolicyModRq><RequId>UP</RequId><requid>low</requid><Producer ID="other" id="P1"><itemidinfo/>
+<ProducerInfo id="a > b id"><ContractNumber> ID = &lt;requid> </ContractNumber></ProducerInfo>
+<ProducerInfo><ContractNumber><![CDATA[<requid ID="x">]]></ContractNumber></ProducerInfo></Producer></PersAutoPolicyModRq>"""
+    t = shred_texts(spark, [text])
+    assert t["request"][0]["RequId"] == "UP"
+    assert t["producer"][0]["Producer_id"] == "P1" and not t["item_id"]
+    assert [(r["ProducerInfo_id"], r["ContractNumber"]) for r in t["producer_info"]] == [
+        ("a > b id", " ID = <requid> "), (None, '<requid ID="x">')]
+
+
+def test_a_file_that_is_not_utf8_is_malformed(spark):
+    good = b"<PersAutoPolicyModRq><RequId>caf\xc3\xa9</RequId></PersAutoPolicyModRq>"
+    files = [("good", len(good), good), ("bad", 9, good.replace(b"\xc3\xa9", b"\xe9")), ("none", 0, b"")]
+    got = file_status(spark.createDataFrame(files, "path string, length long, content binary"))
+    assert {r["path"]: r["status"] for r in got.collect()} == {"good": "ok", "bad": "malformed", "none": "empty"}
+
+
+@pytest.mark.parametrize("cardinality, ids", [("first", ["M1", None]), ("many", ["M1", "M2", "M3", None])])
+def test_an_entity_below_a_level_without_a_table(spark, cardinality, ids):
+    rows = [r for r in POLICY_ENTITIES if r["entity"] in ("request", "producer")]
+    name = next(r for r in POLICY_ENTITIES if r["entity"] == "name")
+    mapping = Mapping([*rows, name | dict(parent_entity="producer", cardinality=cardinality, keep_absent=True)],
+                      ElementTree(POLICY_ELEMENTS))
+    party = '<GeneralPartyInfo/><GeneralPartyInfo><NameInfo id="M1"/><NameInfo id="M2"/></GeneralPartyInfo>'
+    text = (f'<PersAutoPolicyModRq><Producer>{party}<GeneralPartyInfo><NameInfo id="M3"/></GeneralPartyInfo></Producer>'
+            "<Producer/></PersAutoPolicyModRq>")
+    docs = documents(spark.createDataFrame([(text,)], "xml string"))
+    got = rows_of(Shredder(docs, mapping).table("name"))
+    assert [r["NameInfo_id"] for r in got] == ids
+    assert len({r["PK_GeneralPartyInfo_NameInfo"] for r in got}) == len(ids)
+    assert rows_of(docs.select(entity_rows(docs["doc"], mapping)["name"].alias("r")))[0]["r"] == got

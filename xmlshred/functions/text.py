@@ -87,6 +87,22 @@ def closes_root(xml, root) -> Column:
     return F.when(simple, last_end == _col(root)).otherwise(slow) & ~first_end.rlike(_NEXT_ROOT_RE)
 
 
+# Markup whose inside holds no names: character data, comments, text and quoted values.
+_NO_NAMES = "<!\\[CDATA\\[[\\s\\S]*?\\]\\]>|<!--[\\s\\S]*?-->|>[^<]*|=\\s*\"[^\"]*\"|=\\s*'[^']*'"
+
+
+def exact_names(xml, names) -> Column:
+    """The text with every tag and attribute renamed that differs from one of
+    ``names`` in case alone.
+
+    Spark's parser matches names without regard to case unless the session says
+    otherwise, so ``<requid>`` would be read as ``<RequId>``. Doubling such a name
+    makes it one that nobody declared."""
+    known = "|".join(f"\\Q{n}\\E" for n in sorted(names))
+    other = f"(</?|\\s)(?!(?:{known})[\\s/>=])((?i:{known}))(?=[\\s/>=])"
+    return F.regexp_replace(_col(xml), f"({_NO_NAMES})|{other}", "$1$2$3$3")
+
+
 def xml_fingerprint(xml) -> Column:
     """SHA-1 of the UTF-8 bytes of the text exactly as stored, as 40 hex digits."""
     return F.sha1(_col(xml).cast("binary"))

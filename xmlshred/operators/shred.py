@@ -143,26 +143,22 @@ class Shredder:
             df = self.frame(parent.name)
             keep = [c for c in df.columns if c.startswith("_pk_") or c in self.carry]
             steps = _steps(self.tree[parent.path], self.tree[e.path])
-            cur_node, cur_key = F.col(_node(parent)), F.col(_pk(parent))
-            # Intermediate elements that are not entities still salt the key chain.
-            for i, el in enumerate(steps):
-                final = i == len(steps) - 1
-                tmp_node, tmp_pos = (_node(e), _pos(e)) if final else (f"_n{i}_{e.name}", f"_p{i}_{e.name}")
+            cur_node, cur_key, el = F.col(_node(parent)), F.col(_pk(parent)), steps[-1]
+            if len(steps) > 1:
+                found = _occurrences(cur_key, cur_node, steps, e, self.tree.record_schema())
+                df = explode_children(df.select(*keep, found.alias("_arr")), F.col("_arr"), _pos(e), "_found")
+                df = df.select(*keep, _pos(e), F.col("_found.n").alias(_node(e)), F.col("_found.k").alias(_pk(e)))
+            else:
                 field = cur_node.getField(el.tag)
-                card = e.cardinality if final else "many"
-                keep_absent = e.keep_absent if final else False
-                if el.is_repeated and card == "many":
+                if el.is_repeated and e.cardinality == "many":
                     df = explode_children(df.select(*keep, cur_key.alias("_k"), field.alias("_arr")),
-                                          F.col("_arr"), tmp_pos, tmp_node, keep_absent).drop("_arr")
+                                          F.col("_arr"), _pos(e), _node(e), e.keep_absent).drop("_arr")
                 else:
                     node = F.get(field, 0) if el.is_repeated else field
-                    df = df.select(*keep, cur_key.alias("_k"), node.alias(tmp_node), F.lit(0).alias(tmp_pos))
-                    if not keep_absent:
-                        df = df.where(F.col(tmp_node).isNotNull())
-                key = child_key(F.col("_k"), el.tag, F.col(tmp_pos), F.col(tmp_node))
-                kname = _pk(e) if final else f"_k{i}_{e.name}"
-                df = df.withColumn(kname, key).drop("_k")
-                cur_node, cur_key = F.col(tmp_node), F.col(kname)
+                    df = df.select(*keep, cur_key.alias("_k"), node.alias(_node(e)), F.lit(0).alias(_pos(e)))
+                    if not e.keep_absent:
+                        df = df.where(F.col(_node(e)).isNotNull())
+                df = df.withColumn(_pk(e), child_key(F.col("_k"), el.tag, F.col(_pos(e)), F.col(_node(e)))).drop("_k")
         self._frames[name] = df
         return df
 
@@ -186,46 +182,36 @@ def shred(docs: DataFrame, mapping: Mapping | None = None, carry: tuple[str, ...
 
 
 def entity_keys(doc: Column, mapping: Mapping | None = None, root_key_col: Column | None = None) -> dict[str, Column]:
-    """Every entity's keys for one document as arrays, without generators.
-
-    The same keys the shredder gives, computed per row with ``transform`` over
-    the nested arrays (an element's index is its position among same-tag
-    siblings), so two parses of one row can be compared in place."""
+    """Every entity's keys for one document as arrays, so that two parses of one
+    row can be compared in place."""
     mapping = mapping or policy_mapping()
-    tree = mapping.tree
-    rk = root_key_col if root_key_col is not None else root_key(doc, tree.root.tag)
-    pairs: dict[str, Column] = {mapping.root.name: F.array(F.struct(rk.alias("k"), doc.alias("n")))}
-    for e in mapping.ordered():
-        if e.parent is None:
-            continue
-        cur = pairs[e.parent]
-        steps = _steps(tree[mapping.by_name[e.parent].path], tree[e.path])
-        for i, el in enumerate(steps):
-            final = i == len(steps) - 1
-            card = e.cardinality if final else "many"
-            keep_absent = e.keep_absent if final else False
-            cur = F.flatten(F.transform(cur, _pairs_of(el, card, keep_absent)))
-        pairs[e.name] = cur
-    return {name: F.transform(arr, lambda x: x.getField("k")) for name, arr in pairs.items()}
-
-
-def _pairs_of(el: Element, card: str, keep_absent: bool):
-    return lambda p: _child_pairs(p, el, card, keep_absent)
-
-
-def _child_pairs(p: Column, el: Element, card: str, keep_absent: bool) -> Column:
-    field = p.getField("n").getField(el.tag)
-    if el.is_repeated and card == "many":
-        kids = F.transform(F.coalesce(field, F.array()),
-                           lambda n, i: F.struct(child_key(p.getField("k"), el.tag, i, n).alias("k"), n.alias("n")))
-        if keep_absent:
-            return F.when(F.size(kids) > 0, kids).otherwise(
-                F.array(F.struct(child_key(p.getField("k"), el.tag, F.lit(0), F.lit(None)).alias("k"),
-                                 F.lit(None).alias("n"))))
-        return kids
-    node = F.get(field, 0) if el.is_repeated else field
-    one = F.array(F.struct(child_key(p.getField("k"), el.tag, F.lit(0), node).alias("k"), node.alias("n")))
-    return one if keep_absent else F.filter(one, lambda x: x.getField("n").isNotNull())
+    return {name: rows.getField(mapping.by_name[name].pk_column)
+            for name, rows in entity_rows(doc, mapping, root_key_col).items()}
+
+
+def _occurrences(key: Column, node: Column, steps: list[Element], e: Entity, schema: T.StructType) -> Column:
+    """An entity's elements under one row of its parent, with their keys, where
+    elements without a table of their own lie between the two.
+
+    Those levels salt the keys. Which element is the first, and whether there is
+    any, is a matter of the whole parent row, not of one element in between."""
+    def children(el: Element):
+        def of(p: Column) -> Column:
+            field = p.getField("n").getField(el.tag)
+            nodes = F.coalesce(field, F.array()) if el.is_repeated else F.filter(F.array(field), lambda n: n.isNotNull())
+            return F.transform(nodes, lambda n, i: F.struct(child_key(p.getField("k"), el.tag, i, n).alias("k"), n.alias("n")))
+        return of
+
+    found = F.array(F.struct(key.alias("k"), node.alias("n")))
+    for el in steps:
+        found = F.flatten(F.transform(found, children(el)))
+    if e.cardinality != "many":
+        found = F.slice(found, 1, 1)
+    if not e.keep_absent:
+        return found
+    nothing = F.lit(None).cast(_field_type(schema, steps[-1].tags[1:]))
+    absent = F.struct(child_key(key, steps[-1].tag, F.lit(0), nothing).alias("k"), nothing.alias("n"))
+    return F.when(F.size(found) > 0, found).otherwise(F.array(absent))
 
 
 def _field_type(schema: T.StructType, tags: list[str]) -> T.DataType:
@@ -259,14 +245,13 @@ def entity_rows(doc: Column, mapping: Mapping | None = None, root_key_col: Colum
             keys = ["k_" + a.name for a in mapping.ancestors(e)]
             cur = nodes[e.parent]
             steps = _steps(tree[parent.path], tree[e.path])
-            for i, el in enumerate(steps):
-                final = i == len(steps) - 1
-                card = e.cardinality if final else "many"
-                keep_absent = e.keep_absent if final else False
-                new_key = "k_" + e.name if final else "k_step"
-                key_from = "k_" + parent.name if i == 0 else "k_step"
-                node_type = _field_type(schema, el.tags[1:])
-                cur = F.flatten(F.transform(cur, _rows_of(el, card, keep_absent, keys, key_from, new_key, node_type)))
+            key_from, new_key = "k_" + parent.name, "k_" + e.name
+            if len(steps) > 1:
+                rows = _far_rows_of(steps, e, schema, keys, key_from, new_key)
+            else:
+                el = steps[0]
+                rows = _rows_of(el, e.cardinality, e.keep_absent, keys, key_from, new_key, _field_type(schema, el.tags[1:]))
+            cur = F.flatten(F.transform(cur, rows))
             nodes[e.name] = cur
         out[e.name] = F.transform(nodes[e.name], _project(e, tree[e.path], mapping.ancestors(e)))
     return out
@@ -295,6 +280,15 @@ def _rows_of(el: Element, card: str, keep_absent: bool, keys: list[str], key_fro
     return children
 
 
+def _far_rows_of(steps: list[Element], e: Entity, schema: T.StructType, keys: list[str], key_from: str, new_key: str):
+    def rows(p: Column) -> Column:
+        found = _occurrences(p.getField(key_from), p.getField("n"), steps, e, schema)
+        return F.transform(found, lambda x: F.struct(
+            *[p.getField(k).alias(k) for k in keys], x.getField("k").alias(new_key), x.getField("n").alias("n")))
+
+    return rows
+
+
 def _project(e: Entity, el: Element, ancestors: list[Entity]):
     def project(x: Column) -> Column:
         fks = [x.getField("k_" + a.name).alias(a.fk_column) for a in ancestors]

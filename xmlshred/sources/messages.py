@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.text import closes_root, is_blank, root_tag
-from ..model import ElementTree
+from ..functions.text import closes_root, exact_names, is_blank, root_tag
+from ..model import ATTR_PREFIX, VALUE_TAG, ElementTree
 from ..policy import policy_tree
 
 CORRUPT = "_corrupt_record"
@@ -37,10 +37,21 @@ def with_corrupt_field(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
 
 
+def field_names(schema: T.DataType) -> set[str]:
+    """The tags and attributes that a parse schema names."""
+    if isinstance(schema, T.ArrayType):
+        return field_names(schema.elementType)
+    if not isinstance(schema, T.StructType):
+        return set()
+    own = {f.name.removeprefix(ATTR_PREFIX) for f in schema.fields if f.name != VALUE_TAG}
+    return own.union(*[field_names(f.dataType) for f in schema.fields])
+
+
 def parse_xml(xml: Column, schema: T.StructType, strict: bool = False) -> Column:
     """``from_xml`` with this library's options. In permissive mode the result
     carries ``_corrupt_record``, set when the text is not well-formed; in
-    strict mode the first such row fails the job."""
+    strict mode the first such row fails the job. Names match by case."""
+    xml = exact_names(xml, field_names(schema))
     if strict:
         return F.from_xml(xml, schema, parse_options(strict=True))
     return F.from_xml(xml, with_corrupt_field(schema), parse_options())
