@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import xml.etree.ElementTree as ET
 from collections import Counter
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -67,6 +68,11 @@ def test_batch_rerun_gives_same_keys(spark, sf_small, tmp_path):
         assert multiset(read_table(spark, a, name)) == multiset(read_table(spark, b, name))
 
 
+def test_batch_writes_as_many_files_as_asked(spark, sf_small, tmp_path):
+    paths = batch.run_batch(spark, spark.read.parquet(f"{sf_small}/policy_messages.parquet"), str(tmp_path), num_files=2)
+    assert {len(list(Path(p).glob("part-*"))) for p in paths.values()} == {2}
+
+
 def test_by_mapping_matches_batch(spark, sf_small, expected):
     got = {r["entity"]: r["row_count"] for r in rows_of(mapping.policy_shred_by_mapping(spark, sf_small))}
     assert got == {k: len(v) for k, v in expected.items()}

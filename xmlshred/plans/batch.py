@@ -100,8 +100,10 @@ def staged_documents(staged: DataFrame) -> DataFrame:
 
 
 def shred_staged(staged: DataFrame, target_dir: str, mapping: Mapping | None = None,
-                 quarantine_dir: str | None = None, carry: tuple[str, ...] = ()) -> dict[str, str]:
-    """Write every entity table (and the quarantine) from a staged table."""
+                 quarantine_dir: str | None = None, carry: tuple[str, ...] = (),
+                 num_files: int | None = None) -> dict[str, str]:
+    """Write every entity table (and the quarantine) from a staged table, each in
+    ``num_files`` files, or in one for each task that read the stage."""
     mapping = mapping or policy_mapping()
     paths = {}
     if ROWS_PREFIX + mapping.root.name in staged.columns:
@@ -109,20 +111,22 @@ def shred_staged(staged: DataFrame, target_dir: str, mapping: Mapping | None = N
     else:
         shredder = Shredder(staged_documents(staged), mapping, carry=carry, root_key="pk_root")
     for e in mapping.ordered():
-        paths[e.table_name] = write_table(shredder.table(e.name), os.path.join(target_dir, e.table_name))
+        paths[e.table_name] = write_table(shredder.table(e.name), os.path.join(target_dir, e.table_name),
+                                            num_files=num_files)
     if quarantine_dir:
-        write_table(quarantine_rows(staged), quarantine_dir)
+        write_table(quarantine_rows(staged), quarantine_dir, num_files=num_files)
     return paths
 
 
 def run_batch(spark: SparkSession, messages: DataFrame, target_dir: str, quarantine_dir: str | None = None,
-              mapping: Mapping | None = None) -> dict[str, str]:
+              mapping: Mapping | None = None, num_files: int | None = None) -> dict[str, str]:
     """Shred a frame of queue messages into ``target_dir``: one Parquet folder
-    per table (overwritten) and the rejected rows in ``quarantine_dir``."""
+    per table (overwritten) and the rejected rows in ``quarantine_dir``, each of
+    ``num_files`` files if given."""
     mapping = mapping or policy_mapping()
     stage = stage_messages(messages, work_dir(spark, "staged-messages"), mapping, keep_doc=False, rows=True)
     staged = spark.read.parquet(stage)
-    return shred_staged(staged, target_dir, mapping, quarantine_dir)
+    return shred_staged(staged, target_dir, mapping, quarantine_dir, num_files=num_files)
 
 
 def policy_shred_batch(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:

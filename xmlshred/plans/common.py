@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators.relate import dedupe_by_key
 from ..policy import policy_mapping
 from ..session import read_table, work_dir
 from .batch import StagedTables, stage_messages
@@ -19,6 +18,6 @@ def staged_shredder(spark: SparkSession, data_dir: str) -> StagedTables:
 
 
 def distinct_tables(shredder, names: list[str]) -> dict[str, DataFrame]:
-    """The named entity tables, each collapsed to one row per primary key."""
-    m = shredder.mapping
-    return {n: dedupe_by_key(shredder.table(n), m.by_name[n].pk_column) for n in names}
+    """The named entity tables, each collapsed to one row per primary key: rows with
+    equal keys are equal, and whole rows can be aggregated by hash."""
+    return {n: shredder.table(n).distinct() for n in names}

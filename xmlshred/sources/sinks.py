@@ -43,10 +43,6 @@ def write_tables(tables: dict[str, DataFrame], target_dir: str, **kw) -> dict[st
     return out
 
 
-def read_tables(spark: SparkSession, target_dir: str, names) -> dict[str, DataFrame]:
-    return {n: spark.read.parquet(os.path.join(target_dir, n)) for n in names}
-
-
 def table_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """``(table_name, row_count)`` for written tables, counted by Spark from the
     files themselves (one small aggregate per table, then a union)."""
