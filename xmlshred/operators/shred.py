@@ -79,7 +79,7 @@ def payload_fields(entity_el: Element, node: Column, include=None, exclude=None)
         if el is entity_el:
             value = node
         else:
-            steps = _steps(entity_el, el)
+            steps = child_steps(entity_el, el)
             if any(s.is_repeated for s in steps):
                 value = last(elements_at(node, False, steps, lambda s: s.is_repeated))
             else:
@@ -94,7 +94,7 @@ def payload_fields(entity_el: Element, node: Column, include=None, exclude=None)
     return cols
 
 
-def _steps(top: Element, el: Element) -> list[Element]:
+def child_steps(top: Element, el: Element) -> list[Element]:
     """Elements strictly below ``top`` down to ``el``."""
     steps = []
     cur_tags = el.tags
@@ -142,7 +142,7 @@ class Shredder:
             parent = self.mapping.by_name[e.parent]
             df = self.frame(parent.name)
             keep = [c for c in df.columns if c.startswith("_pk_") or c in self.carry]
-            steps = _steps(self.tree[parent.path], self.tree[e.path])
+            steps = child_steps(self.tree[parent.path], self.tree[e.path])
             cur_node, cur_key, el = F.col(_node(parent)), F.col(_pk(parent)), steps[-1]
             if len(steps) > 1:
                 found = _occurrences(cur_key, cur_node, steps, e, self.tree.record_schema())
@@ -244,7 +244,7 @@ def entity_rows(doc: Column, mapping: Mapping | None = None, root_key_col: Colum
             parent = mapping.by_name[e.parent]
             keys = ["k_" + a.name for a in mapping.ancestors(e)]
             cur = nodes[e.parent]
-            steps = _steps(tree[parent.path], tree[e.path])
+            steps = child_steps(tree[parent.path], tree[e.path])
             key_from, new_key = "k_" + parent.name, "k_" + e.name
             if len(steps) > 1:
                 rows = _far_rows_of(steps, e, schema, keys, key_from, new_key)

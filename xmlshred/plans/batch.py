@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..model import Mapping
@@ -30,13 +30,14 @@ ROWS_PREFIX = "_rows_"
 
 
 def stage_messages(messages: DataFrame, path: str, mapping: Mapping | None = None, keep_doc: bool = True,
-                   rows: bool = False) -> str:
+                   rows: bool = False, more: dict[str, Column] | None = None) -> str:
     """Parse and classify every message once and write the result to ``path``.
 
     Documents keep their ``pk_root`` and, with ``keep_doc``, their parsed
     ``doc``; with ``rows`` every entity table's rows of the document are
     computed in the same pass, one array column per entity (see
-    :func:`xmlshred.operators.shred.entity_rows`). Rejected rows keep their
+    :func:`xmlshred.operators.shred.entity_rows`). ``more`` adds columns computed
+    from a message's own columns. Rejected rows keep their
     ``reason`` and original ``xml``. Other-root documents are kept with their
     reason so counts stay complete, but carry no text."""
     mapping = mapping or policy_mapping()
@@ -51,7 +52,7 @@ def stage_messages(messages: DataFrame, path: str, mapping: Mapping | None = Non
     if rows:
         per_entity = entity_rows(F.col("doc"), mapping, F.col("pk_root"))
         cols += [F.when(is_doc, c_).alias(ROWS_PREFIX + name) for name, c_ in per_entity.items()]
-    write_table(c.select(*cols), path)
+    write_table(c.select(*cols, *[c_.alias(name) for name, c_ in (more or {}).items()]), path)
     return path
 
 

@@ -37,6 +37,14 @@ def build_session(master: str | None = None, app_name: str = "xmlshred", **conf)
     return b.getOrCreate()
 
 
+def case_sensitive_session(spark: SparkSession) -> SparkSession:
+    """A session of the same application in which column names count by case, so
+    that a table may hold ``Note`` and ``note``. The caller's session stays as it is."""
+    own = spark.newSession()
+    own.conf.set("spark.sql.caseSensitive", "true")
+    return own
+
+
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
