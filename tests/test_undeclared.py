@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from helpers import rows_of
 from xmlshred.plans.any_document import shred_any
 from xmlshred.plans.new_columns import shred_with_new_columns
+from xmlshred.plans.profiles import id_uses
 from xmlshred.policy import policy_mapping
 from xmlshred.session import case_sensitive_session
+from xmlshred.sources.discover import observed_paths
 from xmlshred.sources.elements import parse_elements
 
 COLUMNS = "msg_id bigint, sender_code string, sent_at timestamp, received_at timestamp, xml string"
@@ -78,3 +80,15 @@ def test_undeclared_items_become_columns_of_the_nearest_table(spark, scratch):
     for table in os.listdir(scratch):
         assert len([f for f in os.listdir(os.path.join(scratch, table)) if f.endswith(".parquet")]) == 1
     assert spark.read.parquet(os.path.join(scratch, "_quarantine")).count() == 1
+
+
+def test_discovery_counts_documents_and_tells_names_apart_by_case(spark):
+    texts = ["<R><No id=''/><no>1</no></R>", "<R id='a'><No>2</No><No ID='b'/></R>", "<Q/>", "<Rest/>", "<R>"]
+    assert {r["path"]: (r["attributes"], r["repeated"], r["has_text"], r["documents"])
+            for r in observed_paths(messages(spark, texts), "R").collect()} == {
+        "R": (["id"], False, False, 2), "R/No": (["ID", "id"], True, True, 2), "R/no": ([], False, True, 1)}
+
+
+def test_id_uses():
+    assert id_uses("<R id='a'><P id='a'/><P id='b'/><P id='b'/><P id='b'/><P id=''/><P ID='c'/><P id='c'/></R>") == (2, 3, 1)
+    assert id_uses("<R><P id='a'/></R>") == (0, 0, 0)

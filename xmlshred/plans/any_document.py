@@ -15,16 +15,16 @@ from __future__ import annotations
 import os
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import is_blank
 from ..session import case_sensitive_session, read_table, work_dir
+from ..sources.discover import observed_paths
 from ..sources.elements import XmlElement, digest, parse_elements
 from ..sources.messages import spread
 from ..sources.sinks import write_table
 
-PATH_FACTS = "array<struct<path:string,repeats:boolean,columns:array<string>>>"
 TABLE_ROWS = "array<struct<path:string,pk:string,fk:string,payload:map<string,string>>>"
 PK, FK = "PK", "FK"
 TABLE_SEPARATOR = "+"  # cannot occur in an XML name, and may stand in a folder name
@@ -38,26 +38,6 @@ def own_values(element: XmlElement) -> dict[str, str]:
     return values
 
 
-def path_facts(xml: str | None) -> list[tuple] | None:
-    """Each path of a document with its columns and whether it repeats under one
-    parent; None if the text is not a well-formed document."""
-    root = parse_elements(xml)
-    if root is None:
-        return None
-    columns: dict[str, set[str]] = {}
-    repeats: set[str] = set()
-    todo = [(root, root.tag)]
-    while todo:
-        element, path = todo.pop()
-        columns.setdefault(path, set()).update(own_values(element))
-        for child, position in element.placed_children():
-            child_path = f"{path}/{child.tag}"
-            if position:
-                repeats.add(child_path)
-            todo.append((child, child_path))
-    return [(path, path in repeats, sorted(names)) for path, names in columns.items()]
-
-
 def table_rows(xml: str | None, tables: frozenset[str]) -> list[dict] | None:
     """A document's rows of every table, or None if it is not well-formed. A row's key covers its parent's key, its
     path, its position among the siblings of its tag, and its content."""
@@ -79,14 +59,6 @@ def table_rows(xml: str | None, tables: frozenset[str]) -> list[dict] | None:
     return rows
 
 
-def discover_paths(messages: DataFrame) -> DataFrame:
-    """``(path, repeats, columns)`` over all well-formed documents, columns sorted."""
-    facts = F.udf(path_facts, PATH_FACTS, useArrow=True)
-    found = spread(messages.select("xml")).select(F.inline(facts("xml")))
-    return (found.select("path", "repeats", F.explode_outer("columns").alias("column")).groupBy("path")
-            .agg(F.bool_or("repeats").alias("repeats"), F.sort_array(F.collect_set("column")).alias("columns")))
-
-
 def owner(path: str, tables) -> str | None:
     """The nearest path at or above ``path`` that has a table."""
     while path and path not in tables:
@@ -94,12 +66,13 @@ def owner(path: str, tables) -> str | None:
     return path or None
 
 
-def plan_tables(paths: list[tuple[str, bool, list[str]]]) -> dict[str, list[str]]:
-    """The payload columns of each table, by the table's path."""
-    tables = {path for path, repeats, _ in paths if repeats or "/" not in path}
+def plan_tables(paths: list[Row]) -> dict[str, list[str]]:
+    """The payload columns of each table, by the table's path, from the observed paths."""
+    tables = {p.path for p in paths if p.repeated or "/" not in p.path}
     columns: dict[str, set[str]] = {path: set() for path in tables}
-    for path, _, names in paths:
-        columns[owner(path, tables)].update(names)
+    for p in paths:
+        tag = p.path.rpartition("/")[2]
+        columns[owner(p.path, tables)].update([tag] * p.has_text, [f"{tag}_{a}" for a in p.attributes])
     return {path: sorted(columns[path]) for path in sorted(columns)}
 
 
@@ -114,7 +87,7 @@ def shred_any(spark: SparkSession, messages: DataFrame, target_dir: str) -> Data
     Tables hold ``PK``, ``FK`` (the row of the parent table) and the payload columns,
     whose names count by case. Returns ``path``, ``parent_path``, ``row_count`` and
     ``columns`` of each table."""
-    tables = plan_tables([tuple(r) for r in discover_paths(messages).collect()])
+    tables = plan_tables(observed_paths(messages).collect())
     known = frozenset(tables)
     to_rows = F.udf(lambda xml: table_rows(xml, known), TABLE_ROWS, useArrow=True)
     keep = [c for c in messages.columns if c != "xml"]

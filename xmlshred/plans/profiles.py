@@ -10,6 +10,8 @@ to one row per path with ``inline``.
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,8 @@ from ..model import BARE, LEAF, REPEATED, ROOT, ElementTree
 from ..operators.shred import with_root_key
 from ..policy import policy_tree
 from ..session import read_table
-from ..sources.discover import Node, ObservedTree, discover_tree
+from ..sources.discover import observed_items, observed_paths
+from ..sources.elements import parse_elements
 from ..sources.messages import documents
 
 MESSAGES = "policy_messages"
@@ -57,12 +60,14 @@ def shape_measures(docs: DataFrame) -> DataFrame:
     per_producer = F.transform(producers, lambda p: F.size(as_array(p.getField("ProducerInfo"), True)))
     parties = F.flatten(F.transform(producers, lambda p: as_array(p.getField("GeneralPartyInfo"), True)))
     per_party = F.transform(parties, lambda g: F.size(as_array(g.getField("NameInfo"), True)))
-    chars = docs.select(F.lit("xml_chars").alias("measure"), F.length("xml").cast("double").alias("value"))
-    infos = docs.select(F.lit("producer_infos_per_producer").alias("measure"), F.explode(per_producer).alias("value"))
-    names = docs.select(F.lit("names_per_party").alias("measure"), F.explode(per_party).alias("value"))
-    infos = infos.withColumn("value", F.col("value").cast("double"))
-    names = names.withColumn("value", F.col("value").cast("double"))
-    return chars.unionAll(infos).unionAll(names)
+    measures = [("xml_chars", F.array(F.length("xml"))), ("producer_infos_per_producer", per_producer),
+                ("names_per_party", per_party)]
+    values = F.concat(*[F.transform(v, _measured(name)) for name, v in measures])
+    return docs.select(F.inline(values))
+
+
+def _measured(name: str):
+    return lambda v: F.struct(F.lit(name).alias("measure"), v.cast("double").alias("value"))
 
 
 def shape_quantiles(measures: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
@@ -173,19 +178,20 @@ def repeated_singles(docs: DataFrame) -> DataFrame:
     value the shredder keeps and the one at the other end."""
     doc = F.col("doc")
     req = as_array(doc.getField("RequId"), True)
-    req_rows = docs.where(F.size(req) >= 2).select(
-        "msg_id", "received_at", F.lit("RequId").alias("element"), F.size(req).cast("bigint").alias("occurrences"),
-        blank_to_null(last(req)).alias("kept"), blank_to_null(F.get(req, 0)).alias("dropped"))
-    prods = docs.select("msg_id", "received_at", F.explode(as_array(doc.getField("Producer"), True)).alias("p"))
-    items = as_array(F.col("p").getField("ItemIdInfo"), True)
+    def ends(element: str, found: Column, kept: Column, dropped: Column) -> Column:
+        return F.struct(F.lit(element).alias("element"), F.size(found).cast("bigint").alias("occurrences"),
+                        blank_to_null(kept).alias("kept"), blank_to_null(dropped).alias("dropped"))
 
     def agency(item: Column) -> Column:
-        return blank_to_null(last(as_array(item.getField("AgencyId"), True)))
+        return last(as_array(item.getField("AgencyId"), True))
 
-    item_rows = prods.where(F.size(items) >= 2).select(
-        "msg_id", "received_at", F.lit("ItemIdInfo").alias("element"), F.size(items).cast("bigint").alias("occurrences"),
-        agency(F.get(items, 0)).alias("kept"), agency(last(items)).alias("dropped"))
-    return req_rows.unionAll(item_rows)
+    def item_ends(producer: Column) -> Column:
+        items = as_array(producer.getField("ItemIdInfo"), True)
+        return ends("ItemIdInfo", items, agency(F.get(items, 0)), agency(last(items)))
+
+    per_parent = F.concat(F.array(ends("RequId", req, last(req), F.get(req, 0))),
+                          F.transform(as_array(doc.getField("Producer"), True), item_ends))
+    return docs.select("msg_id", "received_at", F.inline(per_parent)).where(F.col("occurrences") >= 2)
 
 
 def repeated_single_elements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,128 +201,47 @@ def repeated_single_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeated_singles(docs)
 
 
-# -- Observed-tree profiles ----------------------------------------------------
-
-def _node_elements(doc: Column, node: Node) -> Column:
-    return _elements(doc, node.tags)
-
-
-def path_profile(docs: DataFrame, tree: ObservedTree) -> DataFrame:
-    """Per path of ``tree`` (parsed with its profile schema in ``doc``): the
-    attributes seen, whether it repeats under a parent, whether it has text,
-    and document counts for the path and for each attribute."""
-    doc = F.col("doc")
-    aggs, rows = [], []
-    for i, n in enumerate(tree.nodes()):
-        els = _node_elements(doc, n)
-        attr_present = {a: F.exists(els, _has_attr(a)) for a in sorted(n.attributes)}
-        if tree.is_string(n):
-            text = F.exists(els, lambda e: e.rlike(NON_WS))
-        elif n.text and n is not tree.root:
-            text = F.exists(els, lambda e: e.getField("_VALUE").rlike(NON_WS))
-        else:
-            text = F.lit(False)
-        if n is tree.root:
-            rep = F.lit(False)
-        else:
-            parent = _elements(doc, n.tags[:-1])
-            rep = F.exists(F.transform(parent, _child_count(n.tag)), lambda c: c >= 2)
-        aggs += [F.count(F.when(F.size(els) > 0, 1)).alias(f"d{i}"), F.bool_or(rep).alias(f"r{i}"),
-                 F.bool_or(text).alias(f"t{i}")]
-        attr_structs = []
-        for j, (a, present) in enumerate(attr_present.items()):
-            aggs.append(F.count(F.when(present, 1)).alias(f"a{i}_{j}"))
-            attr_structs.append(F.struct(F.lit(a).alias("attribute"), F.col(f"a{i}_{j}").cast("bigint").alias("documents")))
-        attrs = F.array(*attr_structs) if attr_structs else F.array().cast("array<struct<attribute:string,documents:bigint>>")
-        rows.append(F.struct(F.lit(n.path).alias("path"), F.col(f"d{i}").cast("bigint").alias("documents"),
-                             F.coalesce(F.col(f"r{i}"), F.lit(False)).alias("repeated"),
-                             F.coalesce(F.col(f"t{i}"), F.lit(False)).alias("has_text"),
-                             attrs.alias("attribute_documents")))
-    return _unpivot(docs.agg(*aggs), rows)
-
-
-def observed_profile(spark: SparkSession, messages: DataFrame, declared: ElementTree | None = None) -> DataFrame:
-    """Discover the present tree, merge it with the declared one and profile
-    every path of the union over the documents."""
-    declared = declared or policy_tree()
-    docs = documents(messages, declared)
-    observed = discover_tree(spark, docs.select("xml"), declared.root.tag)
-    union = ObservedTree.from_declared(declared).merge(observed)
-    profiled = documents(messages, declared, schema=union.profile_schema())
-    return path_profile(profiled, union)
-
-
-def infer_paths(profile: DataFrame) -> DataFrame:
-    present = profile.where(F.col("documents") > 0)
-    seen = F.filter("attribute_documents", lambda a: a.getField("documents") > 0)
-    return present.select("path", F.array_sort(F.transform(seen, lambda a: a.getField("attribute"))).alias("attributes"),
-                          "repeated", "has_text", "documents")
-
+# -- What the documents hold ---------------------------------------------------
 
 def xml_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every element path present in the documents, with attributes, repetition and text."""
-    return infer_paths(observed_profile(spark, _messages(spark, data_dir)))
-
-
-def drift(profile: DataFrame, declared: ElementTree) -> DataFrame:
-    """Undeclared paths and attributes seen, and declared ones never seen."""
-    decl_paths = [e.path for e in declared.elements()]
-    decl_attrs = [F.lit(f"{e.path}@{a}") for e in declared.elements() for a in e.attributes]
-    is_decl_path = F.col("path").isin(decl_paths)
-    paths = profile.select("path", F.lit(None).cast("string").alias("attribute"),
-                           F.when(~is_decl_path & (F.col("documents") > 0), "undeclared")
-                           .when(is_decl_path & (F.col("documents") == 0), "unused").alias("status"),
-                           "documents")
-    attrs = profile.select("path", F.explode("attribute_documents").alias("a")).select(
-        "path", F.col("a.attribute").alias("attribute"), F.col("a.documents").alias("documents"))
-    key = F.concat_ws("@", "path", "attribute")
-    is_decl_attr = key.isin(decl_attrs) if decl_attrs else F.lit(False)
-    attrs = attrs.select("path", "attribute",
-                         F.when(~is_decl_attr & (F.col("documents") > 0), "undeclared")
-                         .when(is_decl_attr & (F.col("documents") == 0), "unused").alias("status"), "documents")
-    return paths.unionAll(attrs).where(F.col("status").isNotNull()).select(
-        "path", "attribute", "status", F.col("documents").cast("bigint"))
+    return observed_paths(_messages(spark, data_dir), policy_tree().root.tag)
+
+
+def drift(items: DataFrame, declared: ElementTree) -> DataFrame:
+    """Undeclared paths and attributes seen, and declared ones never seen, from
+    :func:`xmlshred.sources.discover.observed_items`."""
+    names = [(e.path, a) for e in declared.elements() for a in (None, *e.attributes)]
+    known = items.sparkSession.createDataFrame(names, "path string, attribute string")
+    key = F.concat_ws("@", "path", "attribute")  # no XML name holds an @
+    seen = items.select(key.alias("item"), "documents")
+    both = seen.join(known.select(key.alias("item"), F.lit(True).alias("declared")), "item", "full")
+    status = F.when(F.col("declared").isNull(), "undeclared").when(F.col("documents").isNull(), "unused")
+    return both.where(status.isNotNull()).select(
+        F.substring_index("item", "@", 1).alias("path"), F.get(F.split("item", "@"), 1).alias("attribute"),
+        status.alias("status"), F.coalesce("documents", F.lit(0)).alias("documents"))
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the documents with the declared element schema."""
     tree = _declared(spark, data_dir)
-    return drift(observed_profile(spark, _messages(spark, data_dir), tree), tree)
+    return drift(observed_items(_messages(spark, data_dir), tree.root.tag), tree)
 
 
 # -- Id attributes ---------------------------------------------------------------
 
-def _attr_value(attr: str):
-    return lambda e: e.getField("_" + attr)
-
-
-def id_reuse(docs: DataFrame, tree: ObservedTree, attr: str = "id") -> DataFrame:
-    """Per document key: id values used on two or more elements, the most
-    elements sharing one value, and how many ids are empty.
-
-    The ids of a document are gathered into one sorted array and scanned once
-    with ``aggregate``: runs of equal values give the counts, no shuffle."""
-    doc = F.col("doc")
-    parts = [F.transform(_node_elements(doc, n), _attr_value(attr))
-             for n in tree.nodes() if attr in n.attributes]
-    ids = F.filter(F.flatten(F.array(*parts)), lambda x: x.isNotNull()) if parts else F.array().cast("array<string>")
-    nonempty = F.array_sort(F.filter(ids, lambda x: x != ""))
-    init = F.struct(F.lit(None).cast("string").alias("prev"), F.lit(0).alias("run"), F.lit(0).alias("best"),
-                    F.lit(0).alias("reused"))
-
-    def step(acc, x):
-        same = acc.getField("prev").eqNullSafe(x)
-        run = F.when(same, acc.getField("run") + 1).otherwise(F.lit(1))
-        return F.struct(x.alias("prev"), run.alias("run"), F.greatest(acc.getField("best"), run).alias("best"),
-                        (acc.getField("reused") + F.when(same & (acc.getField("run") == 1), 1).otherwise(0))
-                        .alias("reused"))
-
-    scan = F.aggregate(nonempty, init, step)
-    out = docs.select(F.col("pk_root").alias("PK_PersAutoPolicyModRq"),
-                      scan.getField("reused").cast("bigint").alias("reused_ids"),
-                      scan.getField("best").cast("bigint").alias("max_uses"),
-                      F.size(F.filter(ids, lambda x: x == "")).cast("bigint").alias("empty_ids"))
-    return out.where(F.col("reused_ids") > 0)
+def id_uses(xml: str) -> tuple[int, int, int]:
+    """Of one document's ``id`` values: how many occur on two or more elements, the most
+    elements that share one, and the elements whose id is empty."""
+    uses: Counter[str] = Counter()
+    todo = [parse_elements(xml)]
+    while todo:
+        element = todo.pop()
+        uses.update(v for a, v in element.attributes.items() if a == "id")
+        todo.extend(element.children)
+    empty = uses.pop("", 0)
+    shared = [n for n in uses.values() if n > 1]
+    return len(shared), max(shared, default=0), empty
 
 
 def first_delivery_per_key(docs: DataFrame) -> DataFrame:
@@ -327,13 +252,9 @@ def first_delivery_per_key(docs: DataFrame) -> DataFrame:
 
 
 def id_attribute_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per distinct document, id values used on more than one element."""
-    declared = policy_tree()
-    messages = _messages(spark, data_dir)
-    keyed = with_root_key(documents(messages, declared), name="pk_root").select(
+    """Per distinct document, id values used on more than one element, declared or not."""
+    keyed = with_root_key(documents(_messages(spark, data_dir)), name="pk_root").select(
         "pk_root", "msg_id", "received_at", "xml")
-    observed = discover_tree(spark, keyed.select("xml"), declared.root.tag)
-    union = ObservedTree.from_declared(declared).merge(observed)
-    one = first_delivery_per_key(keyed)
-    profiled = documents(one, declared, schema=union.profile_schema())
-    return id_reuse(profiled, union)
+    uses = F.udf(id_uses, "reused_ids bigint, max_uses bigint, empty_ids bigint", useArrow=True)
+    found = first_delivery_per_key(keyed).select(F.col("pk_root").alias("PK_PersAutoPolicyModRq"), uses("xml").alias("_u"))
+    return found.select("PK_PersAutoPolicyModRq", "_u.*").where(F.col("reused_ids") > 0)

@@ -1,140 +1,61 @@
-"""Discover the element tree actually present in a set of documents.
+"""Discover the element paths that documents actually hold.
 
-Spark's XML reader infers a merged schema over all documents in one
-distributed pass (each task infers the schema of its rows, then the schemas
-are merged). With ``inferSchema=false`` every leaf stays a string, so the
-result describes shape only: nested elements, attributes (``_name`` fields),
-text (``_VALUE`` or a string field) and arrays for elements seen repeated.
-The inferred schema is turned into an :class:`ObservedTree` of paths, which
-can be merged with a declared tree and parsed with as an all-array profile
-schema, so per-path facts are then counted exactly.
+Each document is reduced to its distinct paths where it is read; the paths are then
+counted by aggregation, so neither a long document nor a common path makes a large group.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from ..model import ATTR_PREFIX, VALUE_TAG, ElementTree
-
-CORRUPT_FIELD = "_corrupt_record"
-
-
-@dataclass
-class Node:
-    path: str
-    tag: str
-    attributes: set[str] = field(default_factory=set)
-    text: bool = False
-    children: dict[str, "Node"] = field(default_factory=dict)
-
-    def walk(self):
-        yield self
-        for c in self.children.values():
-            yield from c.walk()
-
-    @property
-    def tags(self) -> list[str]:
-        return self.path.split("/")
-
-
-class ObservedTree:
-    """Element paths with the union of their attributes and whether text was seen."""
-
-    def __init__(self, root_tag: str):
-        self.root = Node(root_tag, root_tag)
-
-    def node(self, path: str) -> Node:
-        tags = path.split("/")
-        cur = self.root
-        for i, t in enumerate(tags[1:], start=1):
-            if t not in cur.children:
-                cur.children[t] = Node("/".join(tags[: i + 1]), t)
-            cur = cur.children[t]
-        return cur
-
-    def nodes(self) -> list[Node]:
-        return list(self.root.walk())
-
-    @classmethod
-    def from_schema(cls, root_tag: str, schema: T.StructType) -> "ObservedTree":
-        tree = cls(root_tag)
-        tree._add_struct(tree.root, schema)
-        return tree
-
-    def _add_struct(self, node: Node, st: T.StructType) -> None:
-        for f in st.fields:
-            if f.name == CORRUPT_FIELD:
-                continue
-            if f.name == VALUE_TAG:
-                node.text = True
-            elif f.name.startswith(ATTR_PREFIX):
-                node.attributes.add(f.name[len(ATTR_PREFIX):])
-            else:
-                child = self.node(f"{node.path}/{f.name}")
-                t = f.dataType.elementType if isinstance(f.dataType, T.ArrayType) else f.dataType
-                if isinstance(t, T.StructType):
-                    self._add_struct(child, t)
-                else:
-                    child.text = True
-
-    @classmethod
-    def from_declared(cls, tree: ElementTree) -> "ObservedTree":
-        out = cls(tree.root.tag)
-        for e in tree.elements():
-            n = out.node(e.path)
-            n.attributes |= set(e.attributes)
-            n.text = n.text or e.has_text
-        return out
-
-    def merge(self, other: "ObservedTree") -> "ObservedTree":
-        """The union of two trees (paths, attributes and text)."""
-        out = ObservedTree(self.root.tag)
-        for t in (self, other):
-            for n in t.nodes():
-                m = out.node(n.path)
-                m.attributes |= n.attributes
-                m.text = m.text or n.text
-        return out
-
-    def profile_schema(self) -> T.StructType:
-        """Every element below the root as an array; text elements without
-        attributes or children as strings, others as structs."""
-        return self._struct(self.root)
-
-    def _struct(self, n: Node) -> T.StructType:
-        fields = []
-        if n.text and (n.children or n.attributes) and n is not self.root:
-            fields.append(T.StructField(VALUE_TAG, T.StringType()))
-        fields += [T.StructField(ATTR_PREFIX + a, T.StringType()) for a in sorted(n.attributes)]
-        for c in n.children.values():
-            fields.append(T.StructField(c.tag, T.ArrayType(self._type(c))))
-        return T.StructType(fields)
-
-    def _type(self, n: Node) -> T.DataType:
-        if not n.children and not n.attributes:
-            return T.StringType()
-        return self._struct(n)
-
-    def is_string(self, n: Node) -> bool:
-        return n is not self.root and not n.children and not n.attributes
-
-
-def infer_document_schema(spark: SparkSession, xml: DataFrame, root_tag: str) -> T.StructType:
-    """Infer the merged schema of a one-column frame of XML documents.
-
-    Uses the XML reader's inference over a dataset of strings, where each
-    string is one record (a file may hold only one root element, so the
-    documents cannot simply be concatenated into files). PySpark hands such a
-    dataset to the reader as an RDD of strings: the texts pass once through
-    Python workers, task by task, never through the driver."""
-    texts = xml.select(F.col(xml.columns[0]).alias("xml")).rdd.map(lambda r: r[0])
-    return spark.read.xml(texts, rowTag=root_tag, inferSchema=False, ignoreSurroundingSpaces=False).schema
-
 
-def discover_tree(spark: SparkSession, xml: DataFrame, root_tag: str) -> ObservedTree:
-    """The element tree present in the documents (see :func:`infer_document_schema`)."""
-    return ObservedTree.from_schema(root_tag, infer_document_schema(spark, xml, root_tag))
+from .elements import parse_elements
+from .messages import spread
+
+PATH_FACTS = "array<struct<path:string,repeated:boolean,has_text:boolean,attributes:array<string>>>"
+
+
+def path_facts(xml: str | None) -> list[tuple] | None:
+    """Each distinct path of a document: whether it repeats under one parent, whether it
+    has text directly inside that isn't only white space, and its attributes. None if the
+    text is not a well-formed document."""
+    root = parse_elements(xml)
+    if root is None:
+        return None
+    attributes: dict[str, set[str]] = {}
+    repeated: set[str] = set()
+    with_text: set[str] = set()
+    todo = [(root, root.tag)]
+    while todo:
+        element, path = todo.pop()
+        attributes.setdefault(path, set()).update(element.attributes)
+        if element.text is not None:
+            with_text.add(path)
+        for child, position in element.placed_children():
+            child_path = f"{path}/{child.tag}"
+            if position:
+                repeated.add(child_path)
+            todo.append((child, child_path))
+    return [(path, path in repeated, path in with_text, sorted(names)) for path, names in attributes.items()]
+
+
+def observed_items(messages: DataFrame, root_tag: str | None = None) -> DataFrame:
+    """One row for each element path (``attribute`` is NULL) and for each attribute of a
+    path, with the number of ``documents`` that hold it. Only documents with the root
+    ``root_tag`` count, if it is given."""
+    facts = F.udf(path_facts, PATH_FACTS, useArrow=True)
+    found = spread(messages.select("xml")).select(F.inline(facts("xml")))
+    if root_tag:
+        found = found.where((F.col("path") == root_tag) | F.col("path").startswith(root_tag + "/"))
+    items = F.concat(F.array(F.lit(None).cast("string")), "attributes")
+    return (found.select("path", F.explode(items).alias("attribute"), "repeated", "has_text").groupBy("path", "attribute")
+            .agg(F.bool_or("repeated").alias("repeated"), F.bool_or("has_text").alias("has_text"),
+                 F.count(F.lit(1)).alias("documents")))
+
+
+def observed_paths(messages: DataFrame, root_tag: str | None = None) -> DataFrame:
+    """One row for each element path: its attributes in order, whether it repeats under
+    one parent, whether it has text, and the number of documents that hold it."""
+    return observed_items(messages, root_tag).groupBy("path").agg(
+        F.sort_array(F.collect_set("attribute")).alias("attributes"), F.bool_or("repeated").alias("repeated"),
+        F.bool_or("has_text").alias("has_text"), F.max("documents").alias("documents"))
