@@ -338,3 +338,14 @@ def test_late_day_stores_no_key_twice(spark, scratch):
         spark.conf.set("spark.sql.session.timeZone", zone)
     ids = [r["RequId"] for r in stored_table(spark, scratch, "TABLE_PersAutoPolicyModRq").select("RequId").collect()]
     assert sorted(ids) == ["a", "b", "c"]
+
+
+def test_a_stream_quarantine_may_leave_out_other_roots(spark, tmp_path):
+    # texts made up for the test
+    texts = ["<PersAutoPolicyModRq/>", "<PersAutoPolicyAddRq/>", "<a>", " ", None]
+    landing, quarantine = str(tmp_path / "in"), str(tmp_path / "q")
+    spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "msg_id bigint, xml string").selectExpr(
+        "msg_id", "'S' sender_code", "current_timestamp() sent_at", "current_timestamp() received_at", "xml").write.parquet(landing)
+    start_validation_stream(spark, landing, quarantine, str(tmp_path / "ck"),
+                            reasons=batch.QUARANTINE_REASONS).awaitTermination()
+    assert {(r["msg_id"], r["reason"]) for r in read_table(spark, quarantine, "")} == {(2, "malformed"), (3, "blank"), (4, "null")}

@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,6 +44,18 @@ def write_tables(tables: dict[str, DataFrame], target_dir: str, **kw) -> dict[st
     return out
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table is stored at ``path``. Any failure but a missing path is
+    raised: taking it for "no history" would store old documents again."""
+    try:
+        spark.read.parquet(path)
+        return True
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+
+
 def table_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """``(table_name, row_count)`` for written tables, counted by Spark from the
     files themselves (one small aggregate per table, then a union)."""

@@ -3,8 +3,8 @@
 The landing folder is read as a stream with the XML file source (row tag and
 declared schema). The file source's log in the checkpoint records which files
 each micro-batch took, so a restart neither reprocesses nor skips a file, and
-a file always falls whole into one micro-batch. Each batch is staged with
-every entity's rows computed in the same pass, files holding a corrupt record
+a file always falls whole into one micro-batch. Every entity's rows of a batch
+are computed once, files holding a corrupt record
 are quarantined by path, and the rows of the other files are exploded into the
 ``stream_batch=<id>`` partition of every table.
 """
@@ -24,7 +24,7 @@ from ..plans.files import split_files
 from ..policy import policy_mapping
 from ..sources.messages import CORRUPT, parse_options, with_corrupt_field
 from ..sources.sinks import write_table
-from .messages import BATCH, start_with_trigger
+from .messages import BATCH, kept, start_with_trigger
 
 
 def record_stream(spark: SparkSession, landing: str, mapping: Mapping | None = None,
@@ -47,16 +47,14 @@ def start_file_stream(spark: SparkSession, landing: str, target_dir: str, checkp
     mapping = mapping or policy_mapping()
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        stage = os.path.join(target_dir, "_stage", f"{BATCH}={batch_id}")
-        recs = with_entity_rows(with_root_key(batch, mapping, name="pk_root"), mapping,
-                                keep=("path", "corrupt", "pk_root"))
-        write_table(recs, stage)
-        good, bad = split_files(batch.sparkSession.read.parquet(stage))
-        write_table(bad.withColumn(BATCH, F.lit(batch_id)), os.path.join(target_dir, "_quarantine"),
-                    partition_by=[BATCH])
-        shredder = StagedTables(good.withColumn(BATCH, F.lit(batch_id)), mapping, carry=(BATCH,))
-        for e in mapping.ordered():
-            write_table(shredder.table(e.name), os.path.join(target_dir, e.table_name), partition_by=[BATCH])
+        recs = with_entity_rows(with_root_key(batch, mapping, name="pk_root"), mapping, keep=("path", "corrupt"))
+        with kept(recs.withColumn(BATCH, F.lit(batch_id))) as rows:
+            good, bad = split_files(rows)
+            write_table(bad.withColumn(BATCH, F.lit(batch_id)), os.path.join(target_dir, "_quarantine"),
+                        partition_by=[BATCH])
+            shredder = StagedTables(good, mapping, carry=(BATCH,))
+            for e in mapping.ordered():
+                write_table(shredder.table(e.name), os.path.join(target_dir, e.table_name), partition_by=[BATCH])
 
     stream = record_stream(spark, landing, mapping, max_files_per_trigger)
     return start_with_trigger(stream.writeStream.foreachBatch(write_batch), checkpoint, available_now, processing_time).start()
