@@ -74,5 +74,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ordered_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents as token sequences, each at its slot in the training order."""
-    return token_order.training_order(read_table(spark, data_dir, "documents"), key=20250101)
+    """The shards that hold all documents as token sequences in training order: where
+    each file is, its first slot and its number of sequences."""
+    ordered = token_order.training_order(read_table(spark, data_dir, "documents"), key=20250101)
+    return token_order.write_shards(ordered, work_dir(spark, "shards"))
