@@ -20,6 +20,10 @@ PAGE = """<!DOCTYPE html><html><head><title>No</title><script>var a = "<p>no</p>
      "Long text, with commas, and more text than elsewhere.\n\nShort."),
     ("<article><section><p>One, two, three, four.</section><section><p>Tiny</section></article>", "One, two, three, four.\n\nTiny"),
     ("<article></article>", ""),
+    *((f"<div class='{name}'><article><p>One, two.</article></div>", "One, two.") for name in ("content has-sidebar", "post no-comments", "elementor-widget-container", "widget")),
+    ("<article><div class=widget><p>" + "Long text, all of it. " * 9 + "</div></article>", ("Long text, all of it. " * 9).strip()),
+    ("<div class='page-content no-sidebar'><p>One, two, three.</div>", "One, two, three."),
+    ("<div class=widget><p>" + "Long text, all of it. " * 9 + "</div>", ("Long text, all of it. " * 9).strip()),
 ])
 def test_main_text(body, want):
     assert main_text.main_text(PAGE.format(body)) == want

@@ -3,8 +3,9 @@
 Each block of text gives points to the elements around it: more for long text
 and for commas, fewer the more of it is links, and fewer to elements further out.
 The element with most points holds the article; neighbours with a good share of
-its points belong to it too. Elements that by their tag, class or id are menus,
-adverts, comments and the like are left out from the start.
+its points belong to it too. Elements
+that by their tag, class or id are menus, adverts, comments and the like are left
+out, but never for their class or id if they hold the article or most of the text.
 """
 
 from __future__ import annotations
@@ -27,18 +28,21 @@ _TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th pre blockquote figc
 _BLOCKS = _TEXT_BLOCKS | _BOILERPLATE | frozenset(
     "html body div section article main header ul ol dl table thead tbody tfoot tr figure address center details summary fieldset hgroup hr".split())
 _ENDS = {"li": ("ul", "ol", "menu"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",), "td": ("tr", "table"), "th": ("tr", "table")}
-_NAMED = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|advertising|banners?|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|masthead|menus?|modal|"
+_BOILERPLATE_WORD = (
+    r"(?:ads?|adverts?|advertisements?|advertising|banners?|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|masthead|menus?|modal|"
     r"nav|navbar|navigation|newsletter|notices?|outbrain|pagination|pager|popups?|promos?|promotions?|recommended|related|replies|responses|share|sharing|sidebars?|"
-    r"signup|social|sponsor(?:ed|s)?|subscribe|subscription|taboola|toolbar|widgets?)(?:$|[\s_-])", re.I)
+    r"signup|social|sponsor(?:ed|s)?|subscribe|subscription|taboola|toolbar|widgets?)")
+_PLAIN_WORD = r"(?:area|articles?|bar|box|buttons?|container|inner|items?|left|links?|list|main|posts?|primary|right|secondary|section|site|top|bottom|wrap|wrapper|\d+)"
+#: A whole name made of such words alone: ``related-posts``, but not ``has-sidebar``.
+_NAMED = re.compile(rf"(?<!\S)(?:{_PLAIN_WORD}[_-]+)*{_BOILERPLATE_WORD}(?:[_-]+(?:{_BOILERPLATE_WORD}|{_PLAIN_WORD}))*(?!\S)", re.I)
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 
 class Element:
-    __slots__ = ("tag", "parent", "dropped", "points", "links", "chars")
+    __slots__ = ("tag", "parent", "dropped", "named", "holds_article", "points", "links", "chars")
 
-    def __init__(self, tag: str, parent: Element | None, dropped: bool):
-        self.tag, self.parent, self.dropped = tag, parent, dropped
+    def __init__(self, tag: str, parent: Element | None, dropped: bool, named: bool = False):
+        self.tag, self.parent, self.dropped, self.named, self.holds_article = tag, parent, dropped, named, False
         self.points, self.links, self.chars = 0.0, 0, 0
 
     def within(self) -> Iterator[Element]:
@@ -57,17 +61,39 @@ def _left_out(tag: str, attributes: str, parent: Element) -> bool:
         return False
     for name, value in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), value.strip("\"'")
-        if (name in ("class", "id", "role") and _NAMED.search(value) or name == "hidden" or name == "aria-hidden" and value == "true"
+        if (name == "hidden" or name == "aria-hidden" and value == "true"
                 or name == "role" and value in ("complementary", "contentinfo", "search", "alert") or name == "style" and _HIDDEN.search(value)):
             return True
     return False
 
 
+def _named(tag: str, attributes: str) -> bool:
+    return bool(attributes) and tag not in ("html", "body") and any(
+        name.lower() in ("class", "id", "role") and _NAMED.search(value.strip("\"'")) for name, value in _ATTRIBUTE.findall(attributes))
+
+
+def _without_named(blocks: list[tuple[Element, str, int]], has_article: bool) -> list[tuple[Element, str, int]]:
+    """``blocks`` outside elements named as boilerplate. A name doesn't count if its element
+    holds the article, or over half of the text outside links and isn't beside an article."""
+    own: dict[int, int] = {}
+    for element, text, links in blocks:
+        for e in element.within():
+            if e.named:
+                own[id(e)] = own.get(id(e), 0) + len(text) - links
+    half = sum(len(text) - links for _, text, links in blocks) / 2
+
+    def counts(e: Element) -> bool:
+        beside = has_article and not any(x.tag in ("article", "main") for x in e.within())
+        return e.named and not e.holds_article and (beside or own[id(e)] <= half)
+
+    return [b for b in blocks if not any(map(counts, b[0].within()))]
+
+
 def blocks_of(html: str) -> list[tuple[Element, str, int]]:
     """The text blocks in page order, with their element and the length of their links."""
     root = Element("", None, False)
     stack, out, parts = [root], [], []
-    linked, in_link, at = 0, False, 0
+    linked, in_link, at, has_article = 0, False, 0, False
 
     def close() -> None:
         nonlocal parts, linked
@@ -115,13 +141,19 @@ def blocks_of(html: str) -> list[tuple[Element, str, int]]:
                 if tag in _ENDS:
                     pop_to(tag, _ENDS[tag])
                 if tag not in _VOID:
-                    stack.append(Element(tag, stack[-1], _left_out(tag, m[3], stack[-1])))
-        elif not ending and tag not in _VOID and m[3] and _left_out(tag, m[3], stack[-1]) and not stack[-1].dropped:
+                    stack.append(Element(tag, stack[-1], _left_out(tag, m[3], stack[-1]), _named(tag, m[3])))
+                    # an article within another is a comment or the like
+                    if tag in ("article", "main") and not stack[-1].dropped and not any(e.tag == "article" for e in stack[-2].within()):
+                        has_article = True
+                        for e in stack:
+                            e.holds_article = True
+        elif not ending and tag not in _VOID and m[3] and not stack[-1].dropped and ((hidden := _left_out(tag, m[3], stack[-1])) or _named(tag, m[3])):
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)  # a marked inline element
-            at = end.end() if end else at
+            if end and (hidden or 2 * (end.start() - at) < len(html) and not re.search(r"<(?:article|main)\b", html[at:end.start()], re.I)):
+                at = end.end()
     add(html[at:])
     close()
-    return out
+    return _without_named(out, has_article)
 
 
 def main_text(html: str) -> str:
