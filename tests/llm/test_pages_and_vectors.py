@@ -24,6 +24,8 @@ PAGE = """<!DOCTYPE html><html><head><title>No</title><script>var a = "<p>no</p>
     ("<article><div class=widget><p>" + "Long text, all of it. " * 9 + "</div></article>", ("Long text, all of it. " * 9).strip()),
     ("<div class='page-content no-sidebar'><p>One, two, three.</div>", "One, two, three."),
     ("<div class=widget><p>" + "Long text, all of it. " * 9 + "</div>", ("Long text, all of it. " * 9).strip()),
+    ("<section><p>" + "Long text, all of it. " * 30 + "</section><section><p>One short paragraph.</section>",
+     ("Long text, all of it. " * 30).strip() + "\n\nOne short paragraph."),
 ])
 def test_main_text(body, want):
     assert main_text.main_text(PAGE.format(body)) == want

@@ -2,8 +2,8 @@
 
 Each block of text gives points to the elements around it: more for long text
 and for commas, fewer the more of it is links, and fewer to elements further out.
-The element with most points holds the article; neighbours with a good share of
-its points belong to it too. Elements
+The element with most points holds the article; all other parts of the page that
+aren't mostly links belong to it too, unless it is marked as the article. Elements
 that by their tag, class or id are menus, adverts, comments and the like are left
 out, but never for their class or id if they hold the article or most of the text.
 """
@@ -174,18 +174,19 @@ def main_text(html: str) -> str:
     best = max(seen.values(), key=lambda e: (e.points * (1 - e.links / max(1, e.chars)), sum(1 for _ in e.within())))
     article = next((e for e in best.within() if e.tag in ("article", "main")), None)
     best = article or best
-    least = 0.2 * best.points
+    around = {id(e) for e in best.within()}
 
-    def belongs(element: Element) -> bool:
+    def belongs(element: Element, text: str, links: int) -> bool:
         for e in element.within():
             if e is best:
                 return True
-            if article is None and e.parent is best.parent and e.parent is not None:
-                few_links = e.links < 0.25 * max(1, e.chars)
-                return few_links and (e.points >= least or e.tag in _TEXT_BLOCKS)
+            if article is None and id(e) in around:  # text right in an element around the best one
+                return links < 0.25 * len(text)
+            if article is None and id(e.parent) in around and e.parent is not best:
+                return e.links < 0.25 * max(1, e.chars)
         return False
 
-    return "\n\n".join(text for element, text, _ in blocks if belongs(element))
+    return "\n\n".join(block[1] for block in blocks if belongs(*block))
 
 
 def extract(pages: DataFrame) -> DataFrame:
