@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..session import read_table, work_dir
-from . import best_fit, language_ppm, main_text, mixing, near_dedup, quality_rules, substring_dedup, token_order, top_k, warc
+from . import best_fit, language_ppm, main_text, mixing, near_dedup, quality_rules, substring_dedup, token_order, top_k, url_filter, warc
 from .words import GAP
 
 
@@ -78,3 +78,13 @@ def ordered_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     each file is, its first slot and its number of sequences."""
     ordered = token_order.training_order(read_table(spark, data_dir, "documents"), key=20250101)
     return token_order.write_shards(ordered, work_dir(spark, "shards"))
+
+
+#: Which hosts and paths to allow and to block.
+URL_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/")]
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each web page may be used, by its url's rule or its host's links."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return url_filter.judge_pages(pages, URL_RULES).drop("url", "html")
