@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..session import read_table, work_dir
-from . import best_fit, language_ppm, main_text, mixing, near_dedup, quality_rules, substring_dedup, token_order, top_k, url_filter, warc
+from . import best_fit, centroids, language_ppm, main_text, mixing, near_dedup, quality_rules, substring_dedup, token_order, top_k, url_filter, warc
 from .words import GAP
 
 
@@ -88,3 +88,9 @@ def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each web page may be used, by its url's rule or its host's links."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
     return url_filter.judge_pages(pages, URL_RULES).drop("url", "html")
+
+
+def clustered_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of each embedding among 16, and how tight the clusters are."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", centroids.whole("embedding", 64, 64).alias("vector"))
+    return centroids.cluster(vectors)
