@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..session import read_table, work_dir
-from . import best_fit, centroids, language_ppm, main_text, mixing, near_dedup, quality_rules, substring_dedup, token_order, top_k, url_filter, warc
+from . import best_fit, centroids, language_ppm, main_text, mixing, near_dedup, phrases, quality_rules, substring_dedup, token_order, top_k, url_filter, warc
 from .words import GAP
 
 
@@ -94,3 +94,8 @@ def clustered_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cluster of each embedding among 16, and how tight the clusters are."""
     vectors = read_table(spark, data_dir, "embeddings").select("vec_id", centroids.whole("embedding", 64, 64).alias("vector"))
     return centroids.cluster(vectors)
+
+
+def frequent_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest phrases of each language of the documents."""
+    return phrases.collocations(read_table(spark, data_dir, "documents").select("text", "lang"))
