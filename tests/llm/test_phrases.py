@@ -62,5 +62,5 @@ def test_summary_keeps_what_is_frequent():
         keys, counts = np.unique(part, return_counts=True)
         again = phrases.unpacked(phrases.packed(keys, counts))
         assert (again[0] == keys).all() and (again[1] == counts).all()
-        summary.merge(*again)
+        summary.add(*again)
     assert {5, 7 << 28} <= set(summary.possible(100).tolist()) and summary.missed and len(summary.keys) <= summary.capacity

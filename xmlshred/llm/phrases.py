@@ -22,7 +22,7 @@ from .words import Words, mix, runs_of, slices, text_bytes
 
 LONGEST = 4
 SPARE = 8  # times the counters that the guarantee needs, so that few rare runs survive
-RANGE_RUNS = 8 << 20  # runs in one range of hashes, about
+RANGE_RUNS = 4 << 20  # runs in one range of hashes, about
 FILTER_BITS = 29  # the broadcast filter takes 2**29 bits (64 MB) at most
 _BREAKS = b".,;:!?\n\v\f\r"
 _PLAIN = np.arange(256, dtype=np.uint8)
@@ -53,10 +53,9 @@ class Runs:
     def codes(self) -> tuple[np.ndarray, list[bytes]]:
         """Each word as the number of its text, and the texts."""
         w = self.words
-        size = w.end - w.start
-        ends = np.cumsum(size)
-        flat = w.data[np.arange(ends[-1] if len(ends) else 0) + np.repeat(w.start - (ends - size), size)]
-        texts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(w), [None, pa.py_buffer(np.concatenate([[0], ends]).astype(np.int64)), pa.py_buffer(flat)])
+        ends = np.concatenate([[0], np.cumsum(w.end - w.start)]).astype(np.int64)
+        letters = w.data[(w.data != 32) & (w.data != 10) & (w.data != 9)]
+        texts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(w), [None, pa.py_buffer(ends), pa.py_buffer(letters)])
         encoded = texts.dictionary_encode()
         return encoded.indices.to_numpy().astype(np.int64), encoded.dictionary.to_pylist()
 
@@ -86,13 +85,21 @@ class Summary:
     def __init__(self, capacity: int):
         self.capacity, self.missed = capacity, 0
         self.keys, self.counts = np.zeros(0, np.uint32), np.zeros(0, np.int64)
-
-    def merge(self, keys: np.ndarray, counts: np.ndarray) -> None:
-        both, amounts = np.concatenate([self.keys, keys]), np.concatenate([self.counts, counts])
-        order = np.argsort(both, kind="stable")
-        both = both[order]
-        first = np.flatnonzero(np.concatenate([[True], both[1:] != both[:-1]])) if len(both) else np.zeros(0, np.int64)
-        self.keys, self.counts = both[first], np.add.reduceat(amounts[order], first) if len(first) else amounts
+        self.waiting: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
+        """Add other counts; they are merged once they are as many as the summary may hold."""
+        self.waiting.append((keys, counts))
+        if sum(len(k) for k, _ in self.waiting) >= self.capacity:
+            self.merge()
+
+    def merge(self) -> None:
+        parts, self.waiting = [(self.keys, self.counts), *self.waiting], []
+        both = np.concatenate([k.astype(np.uint64) << _U(32) | np.minimum(c, 2**32 - 1).astype(np.uint64) for k, c in parts])
+        both.sort()
+        keys, amounts = (both >> _U(32)).astype(np.uint32), (both & _U(2**32 - 1)).astype(np.int64)
+        first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+        self.keys, self.counts = keys[first], np.add.reduceat(amounts, first) if len(first) else amounts
         if len(self.keys) > self.capacity:
             cut = np.partition(self.counts, -self.capacity - 1)[-self.capacity - 1]
             kept = self.counts > cut
@@ -100,6 +107,7 @@ class Summary:
 
     def possible(self, least: int) -> np.ndarray:
         """The keys that may have been added ``least`` times; all that were are among them."""
+        self.merge()
         return self.keys[self.counts + self.missed >= least]
 
 
@@ -126,7 +134,7 @@ def count_phrases(docs: DataFrame, least: int) -> DataFrame:
     def merged(table: pa.Table) -> pa.Table:
         summary = Summary(SPARE * (sum(table["runs"].to_pylist()) // least + 1))
         for part in table["counts"]:
-            summary.merge(*unpacked(part.as_py()))
+            summary.add(*unpacked(part.as_py()))
         keys = summary.possible(least)
         return pa.table({"range": table["range"][:1], "keys": pa.array([keys.astype("<u4").tobytes()], pa.binary())})
 
