@@ -6,6 +6,7 @@ policy-change messages.
 
 import pytest
 
+import brute
 from helpers import rows_of
 from xmlshred.model import ElementTree, Mapping, MappingError
 from xmlshred.operators.shred import Shredder, entity_rows
@@ -157,6 +158,30 @@ def test_layout_changes_keep_keys(spark):
     assert not rows_of(compare_layouts(rows))[0]["same_keys"]
 
 
+DOC = "<PersAutoPolicyModRq><RequId>1</RequId></PersAutoPolicyModRq>"
+
+
+TEXTS = [
+    (" " * 200_000 + DOC, None), (DOC + "\n" * 200_000, None), (DOC + "<!-- - -->" * 20_000, None), ("<!-- x -->" * 20_000 + DOC, None),
+    ("<Producer><ProducerInfo>1</ProducerInfo><ProducerInfo>2</ProducerInfo></Producer>", "other_root"),
+    ("<a><a>1</a><a>2</a></a>", "other_root"),
+    (DOC.replace("</RequId>", "</RequId><PersAutoPolicyModRqX>1</PersAutoPolicyModRqX><PersAutoPolicyModRqX/>"), None),
+    (DOC.replace("<RequId>", "<!-- </PersAutoPolicyModRq><PersAutoPolicyModRq> --><RequId>"), None),
+    (DOC + "<Other/>" + DOC, "malformed"), ("<PersAutoPolicyModRq/><PersAutoPolicyModRq/>", "malformed"), (DOC + "x", "malformed"),
+    ("x" + DOC, "malformed"), ("<!-- only -->", "malformed"), (" <?xml version='1.0'?>" + DOC, "malformed"),
+    ("<?xml version='1.0'?>\n<!DOCTYPE PersAutoPolicyModRq [<!ELEMENT a ANY>]>" + DOC, None), (DOC + "<!DOCTYPE a>", "malformed"),
+    ("<?a b?><!-- c -->" + DOC + "<?d?>", None), (DOC + "</xmlshred-text><xmlshred-text>", "malformed"),
+]
+
+
+def test_what_counts_as_a_document(spark):
+    df = spark.createDataFrame(list(enumerate(x for x, _ in TEXTS)), "i int, xml string")
+    for row in classify_messages(df).collect():
+        xml, reason = TEXTS[row.i]
+        assert row.reason == reason == brute.classify(xml)[0], xml.strip()[:200]
+        assert row.doc is None if reason else row.doc.RequId == "1"
+
+
 def test_malformed_rows_are_marked_or_fail(spark):
     texts = [GOLDEN, GOLDEN.replace("</RequId>", "</RequID>"), GOLDEN + "<trailing/>", GOLDEN.replace("&", "&amp;"),
              "<PersAutoPolicyAddRq/>", "   ", None, GOLDEN.replace("First Test", "First & Test")]

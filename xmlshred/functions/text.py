@@ -13,21 +13,12 @@ from pyspark.sql import functions as F
 WS = "[ \\t\\r\\n]"
 NON_WS = "[^ \\t\\r\\n]"
 
-# Things allowed before the root element and after it: white space, comments,
-# processing instructions (including the XML declaration).
-_COMMENT = "<!--(?:(?!-->)[\\s\\S])*-->"
-_PI = "<\\?(?:(?!\\?>)[\\s\\S])*\\?>"
-_MISC = f"(?:{WS}|{_COMMENT}|{_PI})"
-# The document type may stand before the root, with declarations in brackets.
-_DOCTYPE = "<!DOCTYPE[^>\\[]*(?:\\[[^\\]]*\\][^>]*)?>"
-_PROLOG = f"(?:{_MISC}|{_DOCTYPE})"
-_NAME = "[^\\s/>!?<]+"
-
-_ROOT_TAG_RE = f"^{_PROLOG}*<({_NAME})"
-_LAST_END_TAG_RE = f"</({_NAME})\\s*>{_MISC}*$"
-_SELF_CLOSED_ROOT_RE = f"^{_PROLOG}*<{_NAME}(?:\\s[^<>]*)?/>{_MISC}*$"
-# A second root element of the same name right after the first.
-_NEXT_ROOT_RE = f"^</({_NAME})\\s*>{_MISC}*<\\1[\\s/>]"
+# What may stand before the root element: white space, comments, processing
+# instructions and one document type with declarations in brackets. Possessive
+# quantifiers keep the JVM's matcher from recursing, however long the text is.
+_MISC = f"(?:{WS}++|<!--[^-]*+(?:-(?!->)[^-]*+)*+-->|<\\?(?![xX][mM][lL][\\s?])[^?]*+(?:\\?(?!>)[^?]*+)*+\\?>)"
+_DOCTYPE = "<!DOCTYPE[^>\\[]*+(?:\\[[^\\]]*+\\][^>]*+)?+>"
+_HEAD = f"^\\uFEFF?+(?:<\\?xml{WS}[^?]*+\\?>)?+(?:{_MISC}*+{_DOCTYPE})?+"
 
 BOM = "\ufeff"
 
@@ -66,41 +57,30 @@ def strip_bom(c) -> Column:
     return F.when(c.startswith(BOM), F.substring(c, F.lit(2), F.length(c))).otherwise(c)
 
 
-def root_tag(xml) -> Column:
-    """Name of the first element after the prolog, or NULL when there is none."""
-    t = F.regexp_extract(_col(xml), _ROOT_TAG_RE, 1)
-    return F.when(t != "", t)
-
-
-def closes_root(xml, root) -> Column:
-    """True when nothing but white space, comments and processing instructions
-    follows the root element, not even a second root: the text ends in the root's end tag, or the root
-    is the only, self-closed, element. The parser stops reading at the end of
-    the root, so trailing junk is caught here instead."""
-    xml = _col(xml)
-    tail = rtrim_ws(xml)
-    # Fast path: the text ends in an end tag; its name sits after the last '</'.
-    last_end = F.regexp_replace(F.substring_index(tail, "</", -1), "\\s*>$", "")
-    simple = tail.endswith(">") & ~tail.endswith("-->") & ~tail.endswith("?>") & ~tail.endswith("/>")
-    slow = (F.regexp_extract(xml, _LAST_END_TAG_RE, 1) == _col(root)) | xml.rlike(_SELF_CLOSED_ROOT_RE)
-    first_end = F.substring(xml, F.position(F.concat(F.lit("</"), _col(root)), xml), F.length(xml))
-    return F.when(simple, last_end == _col(root)).otherwise(slow) & ~first_end.rlike(_NEXT_ROOT_RE)
+def without_head(xml) -> Column:
+    """The text without byte-order mark, XML declaration and document type, none of
+    which may stand inside an element."""
+    return F.regexp_replace(_col(xml), _HEAD, "")
 
 
 # Markup whose inside holds no names: character data, comments, text and quoted values.
 _NO_NAMES = "<!\\[CDATA\\[[\\s\\S]*?\\]\\]>|<!--[\\s\\S]*?-->|>[^<]*|=\\s*\"[^\"]*\"|=\\s*'[^']*'"
 
 
-def exact_names(xml, names) -> Column:
-    """The text with every tag and attribute renamed that differs from one of
-    ``names`` in case alone.
+def exact_names(xml, tags, attributes) -> Column:
+    """The text with every tag and attribute renamed that differs from one of ``tags`` or
+    ``attributes`` in case alone.
 
     Spark's parser matches names without regard to case unless the session says
     otherwise, so ``<requid>`` would be read as ``<RequId>``. Doubling such a name
-    makes it one that nobody declared."""
-    known = "|".join(f"\\Q{n}\\E" for n in sorted(names))
+    makes it one that nobody declared. Most texts hold no such name and stay as they are."""
+    xml = _col(xml)
+    any_of = lambda names: "|".join(f"\\Q{n}\\E" for n in sorted(names)) or "(?!)"
+    suspect = (f"<(?!(?:{any_of(tags)})[\\s/>])(?i:{any_of(tags)})[\\s/>]"
+               f"|\\s(?!(?:{any_of(attributes)})[\\s=])(?i:{any_of(attributes)})\\s*+=")
+    known = any_of({*tags, *attributes})
     other = f"(</?|\\s)(?!(?:{known})[\\s/>=])((?i:{known}))(?=[\\s/>=])"
-    return F.regexp_replace(_col(xml), f"({_NO_NAMES})|{other}", "$1$2$3$3")
+    return F.when(xml.rlike(suspect), F.regexp_replace(xml, f"({_NO_NAMES})|{other}", "$1$2$3$3")).otherwise(xml)
 
 
 def xml_fingerprint(xml) -> Column:

@@ -8,15 +8,19 @@ applies: ``null``, ``blank``, ``malformed`` or ``other_root``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.text import closes_root, exact_names, is_blank, root_tag
+from ..functions.text import exact_names, is_blank, without_head
 from ..model import ATTR_PREFIX, VALUE_TAG, ElementTree
 from ..policy import policy_tree
 
 CORRUPT = "_corrupt_record"
+WILDCARD = "xs_any"  # where the parser puts elements that a schema doesn't name
+ENCLOSING = "xmlshred-text"
 PARSE_PARTITIONS = "spark.xmlshred.parsePartitions"
 REASONS = ("null", "blank", "malformed", "other_root")
 
@@ -37,26 +41,54 @@ def with_corrupt_field(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
 
 
-def field_names(schema: T.DataType) -> set[str]:
-    """The tags and attributes that a parse schema names."""
+def field_names(schema: T.DataType) -> tuple[set[str], set[str]]:
+    """The tags and the attributes that a parse schema names."""
     if isinstance(schema, T.ArrayType):
         return field_names(schema.elementType)
-    if not isinstance(schema, T.StructType):
-        return set()
-    own = {f.name.removeprefix(ATTR_PREFIX) for f in schema.fields if f.name != VALUE_TAG}
-    return own.union(*[field_names(f.dataType) for f in schema.fields])
+    tags, attributes = set(), set()
+    for f in schema.fields if isinstance(schema, T.StructType) else ():
+        if f.name.startswith(ATTR_PREFIX):
+            attributes.add(f.name.removeprefix(ATTR_PREFIX))
+        else:
+            tags.add(f.name)
+        below = field_names(f.dataType)
+        tags, attributes = tags | below[0], attributes | below[1]
+    return tags - {VALUE_TAG}, attributes - {VALUE_TAG.removeprefix(ATTR_PREFIX)}
 
 
 def parse_xml(xml: Column, schema: T.StructType, strict: bool = False) -> Column:
     """``from_xml`` with this library's options. In permissive mode the result
     carries ``_corrupt_record``, set when the text is not well-formed; in
     strict mode the first such row fails the job. Names match by case."""
-    xml = exact_names(xml, field_names(schema))
+    xml = exact_names(xml, *field_names(schema))
     if strict:
         return F.from_xml(xml, schema, parse_options(strict=True))
     return F.from_xml(xml, with_corrupt_field(schema), parse_options())
 
 
+def parse_roots(xml: Column, roots: dict[str, T.DataType], strict: bool = False) -> Column:
+    """Everything at the top level of a text: an array for each tag in ``roots``, the
+    other elements as text in ``xs_any``, and stray text in ``_VALUE``.
+
+    The parser stops at the end of the first root and takes what follows for granted.
+    So the text is put into one enclosing element, and its roots can be counted."""
+    fields = [T.StructField(tag, T.ArrayType(of)) for tag, of in roots.items()]
+    schema = T.StructType([*fields, T.StructField(WILDCARD, T.ArrayType(T.StringType())), T.StructField(VALUE_TAG, T.StringType())])
+    return parse_xml(F.concat(F.lit(f"<{ENCLOSING}>"), without_head(xml), F.lit(f"</{ENCLOSING}>")), schema, strict)
+
+
+def root_count(parsed: Column, tags) -> Column:
+    """How many elements of these tags :func:`parse_roots` found."""
+    return reduce(Column.__add__, [F.coalesce(F.size(parsed.getField(t)), F.lit(0)) for t in tags])
+
+
+def is_document(xml: Column, parsed: Column, tags, strict: bool = False) -> Column:
+    """True if the text is one well-formed document, given what :func:`parse_roots` made of it."""
+    ok = F.lit(True) if strict else parsed.getField(CORRUPT).isNull()
+    return F.coalesce(parsed.isNotNull() & ok & (root_count(parsed, [*tags, WILDCARD]) == 1)
+                      & is_blank(F.coalesce(parsed.getField(VALUE_TAG), F.lit(""))) & ~xml.contains(f"</{ENCLOSING}"), F.lit(False))
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Deal rows over as many tasks as the session's ``spark.xmlshred.parsePartitions``
     says, or leave them where they are if it is unset.
@@ -77,19 +109,16 @@ def classify_messages(df: DataFrame, tree: ElementTree | None = None, xml_col: s
     the job instead of being marked."""
     tree = tree or policy_tree()
     schema = schema or tree.record_schema()
-    xml = F.col(xml_col)
-    staged = spread(df).select("*", parse_xml(xml, schema, strict).alias("_parsed"), root_tag(xml).alias("root_tag"))
-    blank = is_blank(xml)
-    parsed_ok = F.lit(True) if strict else F.col("_parsed").getField(CORRUPT).isNull()
-    well_formed = (xml.isNotNull() & ~blank & parsed_ok & F.col("root_tag").isNotNull()
-                   & closes_root(xml, F.col("root_tag")))
-    reason = (F.when(xml.isNull(), "null").when(blank, "blank").when(~well_formed, "malformed")
-              .when(F.col("root_tag") != tree.root.tag, "other_root"))
-    out = staged.withColumns({"well_formed": F.coalesce(well_formed, F.lit(False)), "reason": reason})
-    doc = F.col("_parsed") if strict else F.col("_parsed").dropFields(CORRUPT)
-    out = out.withColumn("doc", F.when(F.col("reason").isNull(), doc))
-    out = out.withColumn("root_tag", F.when(F.col("well_formed"), F.col("root_tag"))).drop("_parsed")
-    return parse_barrier(out)
+    xml, parsed, tag = F.col(xml_col), F.col("_parsed"), tree.root.tag
+    staged = spread(df).withColumn("_parsed", parse_roots(xml, {tag: schema}, strict))
+    staged = staged.withColumn("well_formed", is_document(xml, parsed, [tag], strict))
+    other = F.regexp_extract(F.get(parsed.getField(WILDCARD), F.lit(0)), "^<([^\\s/>]+)", 1)
+    root = F.when(F.col("well_formed"), F.when(root_count(parsed, [tag]) == 1, tag).otherwise(other))
+    reason = (F.when(xml.isNull(), "null").when(is_blank(xml), "blank").when(~F.col("well_formed"), "malformed")
+              .when(root != tag, "other_root"))
+    out = staged.withColumns({"root_tag": root, "reason": reason})
+    out = out.withColumn("doc", F.when(F.col("reason").isNull(), F.get(parsed.getField(tag), F.lit(0)))).drop("_parsed")
+    return parse_barrier(out.select(*df.columns, "root_tag", "well_formed", "reason", "doc"))
 
 
 def parse_barrier(df: DataFrame) -> DataFrame:
