@@ -40,9 +40,9 @@ def encoder(vocabulary: str) -> Callable[[str], list[int]]:
     return _ENCODERS[vocabulary]
 
 
-def squeezed(tokens: np.ndarray) -> bytes:
-    """A sequence as it is staged and shuffled: compressed, high and low bytes apart."""
-    return pa.compress(tokens.view(np.uint8).reshape(-1, 2).T.tobytes(), codec="zstd", asbytes=True)
+def squeezed(tokens: bytes) -> bytes:
+    """A sequence as it is shuffled: compressed, high and low bytes apart."""
+    return pa.compress(np.frombuffer(tokens, np.uint8).reshape(-1, 2).T.tobytes(), codec="zstd", asbytes=True)
 
 
 def unsqueezed(data: bytes, length: int) -> bytes:
@@ -82,7 +82,7 @@ def training_order(docs: DataFrame, key: int, length: int = 2048, shard_sequence
                 if size >= length:
                     joined = np.concatenate(held)
                     for at in range(0, size - length + 1, length):
-                        rows.append((number, ids if at == 0 else [doc_id], length, squeezed(joined[at:at + length])))
+                        rows.append((number, ids if at == 0 else [doc_id], length, joined[at:at + length].tobytes()))
                         number += 1
                     rest = size % length
                     held, size, ids = [joined[len(joined) - rest:]], rest, [doc_id] * bool(rest)
@@ -90,7 +90,7 @@ def training_order(docs: DataFrame, key: int, length: int = 2048, shard_sequence
                         yield batch(rows)
                         rows = []
         if size:
-            rows.append((number, ids, size, squeezed(np.concatenate([*held, np.full(length - size, END, "<u2")]))))
+            rows.append((number, ids, size, np.concatenate([*held, np.full(length - size, END, "<u2")]).tobytes()))
         if rows:
             yield batch(rows)
 
@@ -107,6 +107,10 @@ def training_order(docs: DataFrame, key: int, length: int = 2048, shard_sequence
     def slot(part: pd.Series, number: pd.Series) -> pd.Series:
         return pd.Series(permute(first[part.to_numpy()] + number.to_numpy(), total, key))
 
+    @F.pandas_udf("binary")
+    def small(tokens: pd.Series) -> pd.Series:
+        return tokens.map(squeezed)
+
     @F.pandas_udf("binary")
     def plain(tokens: pd.Series) -> pd.Series:
         return tokens.map(lambda t: unsqueezed(t, length))
@@ -114,7 +118,7 @@ def training_order(docs: DataFrame, key: int, length: int = 2048, shard_sequence
     shards = max(1, -(-total // shard_sequences))
     return (sequences.withColumn("slot", slot("part", "number"))
             .select("slot", F.floor(F.col("slot") / shard_sequences).cast("long").alias("shard"),
-                    (F.col("slot") % shard_sequences * length * 2).alias("position"), "doc_ids", "n_tokens", "tokens")
+                    (F.col("slot") % shard_sequences * length * 2).alias("position"), "doc_ids", "n_tokens", small("tokens").alias("tokens"))
             .repartitionById(shards, F.col("shard").cast("int")).sortWithinPartitions("slot").withColumn("tokens", plain("tokens")))
 
 
