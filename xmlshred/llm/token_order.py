@@ -40,14 +40,7 @@ def encoder(vocabulary: str) -> Callable[[str], list[int]]:
     return _ENCODERS[vocabulary]
 
 
-def squeezed(tokens: bytes) -> bytes:
-    """A sequence as it is shuffled: compressed, high and low bytes apart."""
-    return pa.compress(np.frombuffer(tokens, np.uint8).reshape(-1, 2).T.tobytes(), codec="zstd", asbytes=True)
-
-
-def unsqueezed(data: bytes, length: int) -> bytes:
-    planes = np.frombuffer(pa.decompress(data, length * 2, codec="zstd"), np.uint8)
-    return planes.reshape(2, length).T.tobytes()
+SHUFFLE_LEVEL = 9  # of zstd; sequences are compressed one by one for the shuffle
 
 
 def training_order(docs: DataFrame, key: int, length: int = 2048, shard_sequences: int = 4096, vocabulary: str | None = None) -> DataFrame:
@@ -109,11 +102,12 @@ def training_order(docs: DataFrame, key: int, length: int = 2048, shard_sequence
 
     @F.pandas_udf("binary")
     def small(tokens: pd.Series) -> pd.Series:
-        return tokens.map(squeezed)
+        codec = pa.Codec("zstd", compression_level=SHUFFLE_LEVEL)
+        return tokens.map(lambda t: codec.compress(t, asbytes=True))
 
     @F.pandas_udf("binary")
     def plain(tokens: pd.Series) -> pd.Series:
-        return tokens.map(lambda t: unsqueezed(t, length))
+        return tokens.map(lambda t: pa.decompress(t, length * 2, codec="zstd", asbytes=True))
 
     shards = max(1, -(-total // shard_sequences))
     return (sequences.withColumn("slot", slot("part", "number"))
