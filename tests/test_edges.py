@@ -179,6 +179,7 @@ def test_what_counts_as_a_document(spark):
     for row in classify_messages(df).collect():
         xml, reason = TEXTS[row.i]
         assert row.reason == reason == brute.classify(xml)[0], xml.strip()[:200]
+        assert row.root_tag == (brute.ET.fromstring(xml).tag if reason in (None, "other_root") else None)
         assert row.doc is None if reason else row.doc.RequId == "1"
 
 

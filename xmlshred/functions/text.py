@@ -63,6 +63,11 @@ def without_head(xml) -> Column:
     return F.regexp_replace(_col(xml), _HEAD, "")
 
 
+def root_tag(xml) -> Column:
+    """The name of a well-formed document's first element."""
+    return F.regexp_extract(without_head(xml), f"^{_MISC}*+<([^\\s/>]++)", 1)
+
+
 # Markup whose inside holds no names: character data, comments, text and quoted values.
 _NO_NAMES = "<!\\[CDATA\\[[\\s\\S]*?\\]\\]>|<!--[\\s\\S]*?-->|>[^<]*|=\\s*\"[^\"]*\"|=\\s*'[^']*'"
 

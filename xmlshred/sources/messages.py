@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.text import exact_names, is_blank, without_head
+from ..functions.text import exact_names, is_blank, root_tag, without_head
 from ..model import ATTR_PREFIX, VALUE_TAG, ElementTree
 from ..policy import policy_tree
 
@@ -112,8 +112,7 @@ def classify_messages(df: DataFrame, tree: ElementTree | None = None, xml_col: s
     xml, parsed, tag = F.col(xml_col), F.col("_parsed"), tree.root.tag
     staged = spread(df).withColumn("_parsed", parse_roots(xml, {tag: schema}, strict))
     staged = staged.withColumn("well_formed", is_document(xml, parsed, [tag], strict))
-    other = F.regexp_extract(F.get(parsed.getField(WILDCARD), F.lit(0)), "^<([^\\s/>]+)", 1)
-    root = F.when(F.col("well_formed"), F.when(root_count(parsed, [tag]) == 1, tag).otherwise(other))
+    root = F.when(F.col("well_formed"), F.when(root_count(parsed, [tag]) == 1, tag).otherwise(root_tag(xml)))
     reason = (F.when(xml.isNull(), "null").when(is_blank(xml), "blank").when(~F.col("well_formed"), "malformed")
               .when(root != tag, "other_root"))
     out = staged.withColumns({"root_tag": root, "reason": reason})
