@@ -1,6 +1,7 @@
 """Web pages, archives and vector search on small rows made up here."""
 
 import math
+import time
 from collections import Counter, defaultdict
 
 import pytest
@@ -26,11 +27,31 @@ PAGE = """<!DOCTYPE html><html><head><title>No</title><script>var a = "<p>no</p>
     ("<div class=widget><p>" + "Long text, all of it. " * 9 + "</div>", ("Long text, all of it. " * 9).strip()),
     ("<section><p>" + "Long text, all of it. " * 30 + "</section><section><p>One short paragraph.</section>",
      ("Long text, all of it. " * 30).strip() + "\n\nOne short paragraph."),
+    ("<form action='/page'><input name=state><div><p>One, two.</p><p>Three.</p></div><button>Go</button></form>", "One, two.\n\nThree."),
+    ("<form><main><p>One, two.</main><label>Name</label></form>", "One, two."),
+    ("<article><p>One, two.</p><form><p>Your name, please</p></form></article>", "One, two."),
+    ("<main><h1>Title</h1><article><p>One, two.</article><p>After it.</p><ul><li><a href=x>Next page</a></ul></main>", "Title\n\nOne, two.\n\nAfter it."),
+    ("<main><article><p>One, two.</article><article><p>Three.</article></main>", "One, two.\n\nThree."),
+    ("<h1>Title</h1><article><p>One, two.</article>", "Title\n\nOne, two."),
+    ("<div><p>One, two.</p></div><div class='comments-area'><p>" + "I say, no. " * 50 + "</div>", "One, two."),
+    ("<main><article><p>One, two.</article><div id=comments><article><p>" + "I say, no. " * 50 + "</article></div></main>", "One, two."),
+    ("<p title='a > b' class=x>One, two.</p><p lang=it's>Three.</p>", "One, two.\n\nThree."),
 ])
 def test_main_text(body, want):
     assert main_text.main_text(PAGE.format(body)) == want
 
 
+@pytest.mark.parametrize("part", ["<a ", "<div>x", "<span class=ad>x", "<a x='<b>' ", "<ul>", "<!", "</script ", "<p>x, "])
+def test_long_broken_markup(part):
+    """The work grows with the length of the page, not with its square."""
+    def took(n):
+        begin = time.process_time()
+        main_text.main_text("<script></script>" + part * n)
+        return time.process_time() - begin
+
+    assert took(80_000) < 16 * took(20_000) + 2
+
+
 def test_extract_odd_pages(spark):
     pages = spark.createDataFrame([(1, None, 5), (2, "", 5), (3, "plain", 5), (4, "<p>open <a href='x", 5), (5, "<p>" + "long, " * 200_000, 5), (5, "<!-- never closed <p>x", 5)],
                                   "page_id long, html string, n_chars int")
