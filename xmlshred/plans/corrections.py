@@ -8,6 +8,7 @@ an element that may stand only once repeats, the last one counts.
 from __future__ import annotations
 
 from bisect import bisect_left
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,6 +24,11 @@ from .versions import keyed_documents
 KEY = "PK_PersAutoPolicyModRq"
 
 
+def _where(value: Column, holds: Callable[[Column], Column]) -> Column:
+    """``value`` if ``holds`` is true of it, else NULL. The value stands in the expression once, however deep it nests."""
+    return F.get(F.filter(F.array(value), holds), F.lit(0))
+
+
 def content(node: Column, element: Element) -> Column:
     """The texts of a parsed element and of all below it, NULL if there are none."""
     if element.has_text:
@@ -31,13 +37,11 @@ def content(node: Column, element: Element) -> Column:
     for child in element.children:
         below = node.getField(child.tag)
         if child.is_repeated:
-            all_of = F.filter(F.transform(below, lambda n: content(n, child)), lambda n: n.isNotNull())
-            below = F.when(F.size(all_of) > 0, all_of)
+            below = _where(F.filter(F.transform(below, lambda n: content(n, child)), lambda n: n.isNotNull()), lambda all_of: F.size(all_of) > 0)
         else:
             below = content(below, child)
         parts.append(below.alias(child.tag))
-    whole = F.struct(*parts)
-    return F.when(F.greatest(*[whole.getField(c.tag).isNotNull() for c in element.children], F.lit(False)), whole)
+    return _where(F.struct(*parts), lambda whole: F.greatest(*[whole.getField(c.tag).isNotNull() for c in element.children], F.lit(False), F.lit(False)))
 
 
 def digests_by_path(root: Column, tree: ElementTree) -> Column:
