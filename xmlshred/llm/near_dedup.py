@@ -6,8 +6,10 @@ listed in text order. Two texts with equal sketches are likely to be a short edi
 apart, and rearranged texts are not. Texts that share a sketch are compared by an
 alignment that stays near the diagonal, and verified links join into classes. Of the
 texts that share a sketch, one is compared with all others, then one of those that are
-still apart from it, and so on for a few rounds: the comparisons grow with the number of
-texts, also where many unrelated ones have a passage in common.
+still apart from it, and so on for a few rounds, which join most copies. Of the pairs that
+are then still apart, those are compared that have enough words in common by a bound on
+counts, which never misses a link: few are left, also where many unrelated texts have a
+passage in common.
 """
 
 from __future__ import annotations
@@ -26,6 +28,10 @@ RUN, SIMILARITY = 4, 0.8
 #: So many that of texts with a fifth of their words replaced, the least similar ones that are links, about 95% share a sketch.
 SKETCHES, MINIMA = 48, 2
 ROUNDS = 3
+#: Words are counted in so many bins, up to so many in each.
+BINS, LEVELS = 1024, 2
+#: Texts of one group that a task holds at a time are about twice as many.
+BLOCK = 2000
 
 
 def sketch(words: np.ndarray, sketches: int, minima: int, run: int = RUN) -> np.ndarray:
@@ -83,6 +89,22 @@ def similarity(a: list, b: list, least: float = SIMILARITY) -> float:
     return found if found >= least else 0.0
 
 
+def word_counts(words: np.ndarray) -> bytes:
+    """Which bins hold at least one, two, ... of a text's words, given their hashes."""
+    counts = np.bincount((words % _U(BINS)).astype(np.int64), minlength=BINS)
+    return np.packbits(np.concatenate([counts > k for k in range(LEVELS)])).tobytes()
+
+
+def may_be_similar(counts: list[np.ndarray], sizes: list[np.ndarray], least: float) -> np.ndarray:
+    """For two lists of texts, a matrix that is false where :func:`similarity` is surely below ``least``.
+
+    ``counts`` holds :func:`word_counts` as rows of zeros and ones. Words beyond the highest
+    level are taken to be common to both texts, as far as both have any."""
+    (x, y), (m, n) = counts, sizes
+    common = x @ y.T + np.minimum((m - x.sum(1))[:, None], n - y.sum(1))
+    return 2 * np.minimum(common, np.minimum(m[:, None], n)) >= least * (m[:, None] + n) - 1e-6
+
+
 def keep_first(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with one row of each class that :func:`near_duplicates` finds. Of rows
     that repeat both ``doc_id`` and text, one stays."""
@@ -149,9 +171,11 @@ def _links(keyed: DataFrame, first: DataFrame, least: float, sketches: int, mini
     In each round one text of every group with the same sketch, its hub, is compared with
     the texts of the group that are in other classes. It is the text that shares most
     sketches, so mostly the one that others were copied from; later hubs come from classes
-    that had none. A group is done once its texts are in one class, or all classes had a hub."""
+    that had none. Then all pairs of a group that are still in different classes are compared,
+    save those that :func:`may_be_similar` rules out."""
     texts = keyed.select("doc_id", "text_key", "text").where(F.col("text_key").isNotNull())
     members = _sharing(texts, sketches, minima)
+    was_hub = F.lit(False)
     compared = stage(_with_text(texts, members.select("text_key").distinct().join(first, "text_key").withColumnRenamed("least_id", "doc_id"))
                      .groupBy("text_key").agg(F.first("text").alias("text")), "near-compared")
 
@@ -161,31 +185,87 @@ def _links(keyed: DataFrame, first: DataFrame, least: float, sketches: int, mini
             ok = pa.array([similarity(x.split(), y.split(), least) > 0 for x, y in zip(a, b)], pa.bool_())
             yield batch.filter(ok).select(["a", "b"])
 
-    links = tried = classes = None
+    def compare(pairs: DataFrame, tried: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+        pairs = stage(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "near-pairs")
+        found = stage(pairs.join(compared.select(F.col("text_key").alias("a"), F.col("text").alias("text_a")), "a")
+                      .join(compared.select(F.col("text_key").alias("b"), F.col("text").alias("text_b")), "b")
+                      .select("a", "b", "text_a", "text_b").mapInArrow(verified, "a binary, b binary"), "near-links")
+        return found, pairs if tried is None else tried.union(pairs)
+
+    links = tried = None
+    classes = stage(compared.select("text_key", F.col("text_key").alias("class")), "near-labels")
     for _ in range(rounds):
-        had = members.withColumns({"class": F.col("text_key"), "was_hub": F.lit(False)}) if classes is None else (
-            members.join(classes, "text_key", "left").withColumn("class", F.coalesce("class", "text_key")))
+        had = members.join(classes, "text_key").withColumn("was_hub", was_hub)
         each = had.groupBy("value", "class").agg(F.max(F.struct("weight", "text_key", "class", "size")).alias("top"), F.max("was_hub").alias("used"))
         hubs = (each.groupBy("value").agg(F.count("*").alias("n"), F.max(F.when(~F.col("used"), F.col("top"))).alias("hub"))
-                .where("n > 1 and hub is not null").select("value", "hub"))
+                .where("n > 1").select("value", "hub"))
         met = stage(had.join(hubs, "value"), "near-met")
         shorter, longer = F.least("size", "hub.size"), F.greatest("size", "hub.size")
-        pairs = (met.where((F.col("class") != F.col("hub.class")) & (2 * shorter >= least * (shorter + longer)))
-                 .select(F.least("text_key", "hub.text_key").alias("a"), F.greatest("text_key", "hub.text_key").alias("b")).distinct())
-        pairs = stage(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "near-pairs")
-        found = stage(pairs.join(compared.select(F.col("text_key").alias("a"), F.col("text").alias("text_a")), "a")
-                      .join(compared.select(F.col("text_key").alias("b"), F.col("text").alias("text_b")), "b")
-                      .select("a", "b", "text_a", "text_b").mapInArrow(verified, "a binary, b binary"), "near-links")
-        tried = pairs if tried is None else tried.union(pairs)
+        found, tried = compare(met.where((F.col("class") != F.col("hub.class")) & (2 * shorter >= least * (shorter + longer)))
+                               .select(F.least("text_key", "hub.text_key").alias("a"), F.greatest("text_key", "hub.text_key").alias("b")).distinct(), tried)
         links = found if links is None else links.union(found)
-        classes = _components(links)
+        classes = _merged(classes, found)
         discard(members)
-        members = stage(met.select("value", "text_key", "size", "weight", (F.col("was_hub") | (F.col("text_key") == F.col("hub.text_key"))).alias("was_hub")), "near-members")
+        members = stage(met.select("value", "text_key", "size", "weight", (F.col("was_hub") | F.col("text_key").eqNullSafe(F.col("hub.text_key"))).alias("was_hub")), "near-members")
+        was_hub = F.col("was_hub")
         discard(met)
+    rest = _still_apart(members.join(classes, "text_key"), compared, least)
+    found, _ = compare(rest, tried)
+    links = found if links is None else links.union(found)
+    classes = _merged(classes, found)
     discard(members, compared)
     return links, classes
 
 
+def _still_apart(members: DataFrame, compared: DataFrame, least: float) -> DataFrame:
+    """Pairs ``a``, ``b`` of texts that share a ``value``, are in different classes and may be similar.
+
+    A large group is cut into blocks, and each task holds two of them."""
+
+    def counted(batches):
+        for whole in batches:
+            for batch in slices(whole):
+                words = words_of(batch.column("text"))
+                hashes = words.hashes()
+                counts = [word_counts(hashes[i:j]) for i, j in zip(words.first, words.first[1:])]
+                yield pa.RecordBatch.from_arrays([batch.column("text_key"), pa.array(counts, pa.binary())], ["text_key", "counts"])
+
+    def pairs(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        kind = table.column("class").combine_chunks().dictionary_encode().indices.to_numpy()
+        sizes, block = table.column("size").to_numpy(), table.column("block").to_numpy()
+        bits = np.frombuffer(b"".join(table.column("counts").to_pylist()), np.uint8).reshape(len(table), -1)
+        left, right = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
+        one = table.column("low")[0].as_py() == table.column("high")[0].as_py()
+        a, b = [], []
+        if one or block.min() < block.max():
+            y = np.unpackbits(bits[right], axis=1).astype(np.float32)
+            for i in range(0, len(left), 500):
+                some = left[i:i + 500]
+                x = np.unpackbits(bits[some], axis=1).astype(np.float32)
+                near = may_be_similar([x, y], [sizes[some], sizes[right]], least) & (kind[some][:, None] != kind[right])
+                if one:
+                    near &= some[:, None] < right
+                p, q = np.nonzero(near)
+                a.append(some[p])
+                b.append(right[q])
+        keys = table.column("text_key")
+        a, b = (pa.array(np.concatenate([np.zeros(0, np.int64), *x])) for x in (a, b))
+        return pa.table({"a": keys.take(a), "b": keys.take(b)})
+
+    groups = (members.groupBy("value").agg(F.min("class").alias("first"), F.max("class").alias("last"), F.count("*").alias("n"))
+              .where(F.col("first") != F.col("last")).select("value", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
+    texts = stage(members.join(groups, "value").select("value", "text_key", "size", "class", "blocks"), "near-apart")
+    counts = compared.join(texts.select("text_key").distinct(), "text_key").select("text_key", "text").mapInArrow(counted, "text_key binary, counts binary")
+    block = F.pmod(F.xxhash64("text_key"), "blocks").cast("int")
+    dealt = (texts.join(counts, "text_key").withColumn("block", block)
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select("value", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                     "block", "text_key", "size", "class", "counts"))
+    return (dealt.groupBy("value", "low", "high").applyInArrow(pairs, "a binary, b binary")
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+
+
 def _sharing(texts: DataFrame, sketches: int, minima: int) -> DataFrame:
     """Each ``value`` of a sketch that several texts have, with each of those texts: its
     ``text_key``, ``size`` in words, and ``weight``, how often others share its sketches."""
@@ -214,22 +294,24 @@ def _sharing(texts: DataFrame, sketches: int, minima: int) -> DataFrame:
     return members
 
 
-def _components(links: DataFrame) -> DataFrame:
-    """The smallest digest that each linked text is connected to: ``text_key``, ``class``.
-
-    Each round hands every text the least label among its own, its neighbours' and
-    that of the text its label names, so the rounds grow with the logarithm of the
-    longest chain."""
-    edges = stage(links.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("e"))
-                  .select("e.*").distinct(), "near-edges")
-    labels = stage(edges.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("label")), "near-labels")
-    while True:
-        heard = (edges.join(labels.withColumnRenamed("a", "b"), "b").select("a", "label")
-                 .union(labels.select("a", "label").join(labels.select(F.col("a").alias("label"), F.col("label").alias("next")), "label").select("a", "next"))
-                 .groupBy("a").agg(F.min("label").alias("heard")))
-        after = stage(labels.select("a", "label").join(heard, "a").select("a", F.least("label", "heard").alias("label"), (F.col("heard") < F.col("label")).alias("moved")), "near-labels")
-        discard(labels)
-        labels = after
-        if not after.where("moved").limit(1).count():
-            discard(edges)
-            return labels.select(F.col("a").alias("text_key"), F.col("label").alias("class"))
+def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """``classes`` (``text_key``, ``class``) after new links joined some of them.
+
+    Each class points to the least one among itself and those it has links to, and is
+    replaced by it. Links inside a class go, so few are left after each round."""
+    def ends(of: DataFrame, to: DataFrame) -> DataFrame:
+        a, b = (to.select(F.col("class").alias(end), F.col("least").alias(f"{end}_to")) for end in "ab")
+        return (of.join(a, "a", "left").join(b, "b", "left")
+                .select(F.coalesce("a_to", "a").alias("a"), F.coalesce("b_to", "b").alias("b")).where("a != b")
+                .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+
+    edges = stage(ends(links, classes.select(F.col("text_key").alias("class"), F.col("class").alias("least"))), "near-edges")
+    while edges.limit(1).count():
+        both = edges.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("e")).select("e.*")
+        to = stage(both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("least")).withColumnRenamed("a", "class"), "near-labels")
+        classes = stage(classes.join(to, "class", "left").select("text_key", F.coalesce("least", "class").alias("class")), "near-labels")
+        after = stage(ends(edges, to), "near-edges")
+        discard(edges, to)
+        edges = after
+    discard(edges)
+    return classes
