@@ -5,11 +5,14 @@ policy-change messages.
 """
 
 import pytest
+from pyspark.sql import functions as F
 
 import brute
 from helpers import rows_of
+from xmlshred.functions.text import exact_names
 from xmlshred.model import ElementTree, Mapping, MappingError
 from xmlshred.operators.shred import Shredder, entity_rows
+from xmlshred.plans.batch import with_entity_rows
 from xmlshred.plans.files import file_status
 from xmlshred.plans.layout import compare_layouts
 from xmlshred.policy import POLICY_ELEMENTS, POLICY_ENTITIES
@@ -269,3 +272,22 @@ def test_an_entity_below_a_level_without_a_table(spark, cardinality, ids):
     assert [r["NameInfo_id"] for r in got] == ids
     assert len({r["PK_GeneralPartyInfo_NameInfo"] for r in got}) == len(ids)
     assert rows_of(docs.select(entity_rows(docs["doc"], mapping)["name"].alias("r")))[0]["r"] == got
+
+
+def test_each_key_is_hashed_once_for_all_tables(spark):
+    docs = documents(spark.createDataFrame([("<PersAutoPolicyModRq/>",)], "xml string"))
+    rows = with_entity_rows(docs.withColumn("pk_root", F.lit("root")))
+    before = spark.conf.get("spark.sql.debug.maxToStringFields")
+    spark.conf.set("spark.sql.debug.maxToStringFields", "100000")
+    try:
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.debug.maxToStringFields", before)
+    assert plan.count("sha1(") == len(POLICY_ENTITIES) - 1  # the root's key is given
+
+
+def test_names_that_differ_in_case_are_told_apart_however_they_are_written(spark):
+    texts = {'<a ID="1">': '<a IDID="1">', "<a\tId\n=\n'1'>": "<a\tIdId\n=\n'1'>", "<requid/>": "<requidrequid/>",
+             '<a id = "1">': None, "<RequId>": None, "<x>ID=3 <": None, '<x y=" ID=">': None}
+    got = spark.createDataFrame([(t,) for t in texts], "t string").select("t", exact_names("t", {"RequId"}, {"id"})).collect()
+    assert {t: x for t, x in got} == {t: x or t for t, x in texts.items()}
