@@ -54,3 +54,17 @@ def test_lookups_skip_files(spark, sf_small, scratch):
         assert sum(r[3] for r in mine) <= 16 * len(mine)
         want |= mine
     assert {tuple(r) for r in got} == want
+
+
+def test_rows_for_lookup_are_computed_once(spark, scratch):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    df = spark.range(0, 500, 1, 2).select(F.col("id").alias("tie"), (F.col("id") % 7).alias("a"), (F.col("id") % 5).alias("b"))
+    df = df.mapInArrow(counted, df.schema).distinct()
+    assert copies.write_for_lookup(df, scratch, "a", "b", "tie").count() == 500
+    assert seen.value == 500

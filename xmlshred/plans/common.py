@@ -9,11 +9,12 @@ from ..session import read_table, work_dir
 from .batch import StagedTables, stage_messages
 
 
-def staged_shredder(spark: SparkSession, data_dir: str) -> StagedTables:
+def staged_shredder(spark: SparkSession, data_dir: str, only: tuple[str, ...] | None = None) -> StagedTables:
     """Parse ``policy_messages`` once into a staged table of every entity's rows
-    in the work folder, so several tables do not parse the text again."""
+    in the work folder, so several tables do not parse the text again. ``only`` names
+    the entities that are needed, if not all are."""
     path = stage_messages(read_table(spark, data_dir, "policy_messages"), work_dir(spark, "staged-messages"),
-                          keep_doc=False, rows=True)
+                          keep_doc=False, rows=True, only=only)
     return StagedTables(spark.read.parquet(path), policy_mapping())
 
 

@@ -130,8 +130,9 @@ def write_for_lookup(df: DataFrame, path: str, first: str, second: str, tie: str
     Rows are cut into ``side`` slices by the first column, each slice into ``side`` files by the second, so
     a value of either lies in few files. ``tie``, a unique column, splits values that fill many files.
     Returns the written rows with their ``file``."""
-    n, parts = df.count(), side * side
-    slices = _ranked(df, "lookup-slices", first, tie).withColumn("slice", F.floor(F.col("rank") * side / max(n, 1))).drop("rank")
+    parts, rows = side * side, _ranked(df, "lookup-slices", first, tie)
+    n = rows.count()  # of the written rows: ``df`` is computed once
+    slices = rows.withColumn("slice", F.floor(F.col("rank") * side / max(n, 1))).drop("rank")
     placed = _ranked(slices, "lookup-files", "slice", second, tie).withColumn("part", F.floor(F.col("rank") * parts / max(n, 1)).cast("int"))
     write_table(placed.repartitionById(parts, F.col("part")).drop("slice", "rank", "part"), path)
     return df.sparkSession.read.parquet(path).withColumn("file", F.col("_metadata.file_path"))
@@ -150,7 +151,8 @@ def contract_lines_for_lookup(spark: SparkSession, data_dir: str, target_dir: st
     """All contract lines with their agency, written so that a lookup by contract number and one by agency
     each read a small share of the files; returns that share for every value."""
     key = "FK_PersAutoPolicyModRq_Producer"
-    t = distinct_tables(staged_shredder(spark, data_dir), ["item_id", "producer_info"])
+    needed = ("item_id", "producer_info")
+    t = distinct_tables(staged_shredder(spark, data_dir, needed), list(needed))
     lines = t["producer_info"].join(t["item_id"].select(key, "AgencyId"), key, "left")
     target_dir = target_dir or work_dir(spark, "contract-lines")
     written = write_for_lookup(lines, target_dir, "ContractNumber", "AgencyId", "PK_Producer_ProducerInfo")
