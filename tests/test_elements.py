@@ -103,3 +103,12 @@ def test_content_rules(spark, odd_dir):
                 if a != b and both:
                     add("order", a, b, both, lambda c: len(c) - 1 - c[::-1].index(a) > c.index(b))
     assert {tuple(r) for r in elements.element_content_rules(spark, odd_dir).collect()} == want
+
+
+def test_shapes_are_counted_where_they_are_read(spark):
+    xml = "<a>" + "<b><c/></b>" * 50 + "</a>"
+    rows = spark.range(200).selectExpr("id AS msg_id", "timestamp_micros(1000 - id) AS received_at", f"'{xml}' AS xml")
+    found = elements.count_shapes(rows.coalesce(2)).collect()
+    assert len(found) <= 2 * 3  # a row for each task and shape, not one for each element
+    assert {p: sum(r.n for r in found if r.path == p) for p in ("a", "a/b", "a/b/c")} == {"a": 200, "a/b": 10_000, "a/b/c": 10_000}
+    assert min((r.received, r.msg_id) for r in found) == (801, 199)

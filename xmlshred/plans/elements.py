@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import read_table, work_dir
 from ..sources.messages import spread
-from ..sources.numbered import numbered_elements
+from ..sources.numbered import CHILD, element_rows, numbered_elements
 from ..sources.sinks import write_table
 
 MESSAGE = ("msg_id", "received_at")
 RULE = "rule:string,child:string,other:string,broken:boolean"
+SHAPE = f"path string, children array<{CHILD}>, n bigint, received bigint, msg_id bigint"
+SHAPES_HELD = 10_000  # shapes a task counts before it passes them on
 
 
 def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,14 +69,46 @@ def rules_of(children: list, tags: list[str]) -> list[tuple]:
     return out
 
 
+def count_shapes(messages: DataFrame) -> DataFrame:
+    """How many elements at a path have the same child tags in the same order, and the earliest message with one.
+
+    Each task counts what it reads one text at a time, so few rows leave it. A shape has a row from every task that met
+    it, or several if there are very many shapes."""
+    child = pa.struct({"tag": pa.string(), "many": pa.bool_(), "first": pa.int32(), "last": pa.int32()})
+    schema = pa.schema({"path": pa.string(), "children": pa.list_(child), "n": pa.int64(), "received": pa.int64(), "msg_id": pa.int64()})
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shapes: dict[tuple, list] = {}
+
+        def rows() -> pa.RecordBatch:
+            return pa.RecordBatch.from_pylist([
+                {"path": path, "children": [dict(zip(("tag", "many", "first", "last"), c)) for c in children], "n": n,
+                 "received": first[1] if first[0] else None, "msg_id": first[3] if first[2] else None}
+                for (path, children), (n, first) in shapes.items()], schema=schema)
+
+        for batch in batches:
+            for received, msg_id, xml in zip(*batch.columns):
+                received, msg_id = received.as_py(), msg_id.as_py()
+                first = (received is not None, received or 0, msg_id is not None, msg_id or 0)  # unknown ones come first
+                for element in element_rows(xml.as_py()) or ():
+                    shape = shapes.setdefault((element["path"], tuple(element["children"])), [0, first])
+                    shape[0] += 1
+                    shape[1] = min(shape[1], first)
+                if len(shapes) >= SHAPES_HELD:
+                    yield rows()
+                    shapes.clear()
+        yield rows()
+
+    return messages.select(F.unix_micros("received_at"), "msg_id", "xml").mapInArrow(counted, SHAPE)
+
+
 def content_rules(messages: DataFrame) -> DataFrame:
     """For each path and rule about its children: to how many elements it applies, how many break it, and the
     earliest message with one that does.
 
     Elements whose children have the same tags in the same order are counted together first, so the rules are
     checked once for each such shape and not for each element."""
-    first = F.struct("received_at", "msg_id")
-    shapes = numbered_elements(messages, "path", "children").groupBy("path", "children").agg(F.count(F.lit(1)).alias("n"), F.min(first).alias("first"))
+    shapes = count_shapes(messages).groupBy("path", "children").agg(F.sum("n").alias("n"), F.min(F.struct("received", "msg_id")).alias("first"))
     shapes = messages.sparkSession.read.parquet(write_table(shapes, work_dir(messages.sparkSession, "element-shapes")))
     tags = shapes.select("path", F.explode("children.tag").alias("tag")).groupBy("path").agg(F.collect_set("tag").alias("tags"))
     checked = F.udf(rules_of, f"array<struct<{RULE}>>", useArrow=True)
