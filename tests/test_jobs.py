@@ -349,3 +349,15 @@ def test_a_stream_quarantine_may_leave_out_other_roots(spark, tmp_path):
     start_validation_stream(spark, landing, quarantine, str(tmp_path / "ck"),
                             reasons=batch.QUARANTINE_REASONS).awaitTermination()
     assert {(r["msg_id"], r["reason"]) for r in read_table(spark, quarantine, "")} == {(2, "malformed"), (3, "blank"), (4, "null")}
+
+
+def test_file_stream_lists_many_folders_in_few_tasks(spark, tmp_path):
+    for i in range(80):
+        os.makedirs(tmp_path / "in" / str(i))
+        (tmp_path / "in" / str(i) / "a.xml").write_text(f"<PersAutoPolicyModRq><RequId>{i}</RequId></PersAutoPolicyModRq>")
+    query = start_file_stream(spark, str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck"))
+    query.awaitTermination()
+    jobs = spark.sparkContext.statusTracker()
+    stages = [jobs.getStageInfo(s) for j in jobs.getJobIdsForGroup(query.runId) for s in jobs.getJobInfo(j).stageIds]
+    assert 0 < max(s.numTasks for s in stages if s) <= 32
+    assert len(read_table(spark, str(tmp_path / "out"), TABLE_ORDER[0])) == 80
